@@ -39,3 +39,8 @@ def as_text(c: Column, data_type: T.DataType) -> Column:
 def text_of(df: DataFrame, name: str) -> Column:
     """``as_text`` for field ``name`` of ``df``, dispatching on its actual type."""
     return as_text(df[name], df.schema[name].dataType)
+
+
+def trim_white_space(c: Column) -> Column:
+    """``c`` without Unicode white space at either end (``trim`` removes only ASCII spaces)."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
