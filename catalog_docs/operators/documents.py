@@ -127,8 +127,8 @@ def document(df: DataFrame, kind: str) -> Column:
     return F.to_json(F.struct(data.alias("data")))
 
 
-def resource_envelope(df: DataFrame, kind: str) -> DataFrame:
-    """Project resources of ``kind`` to the seven detail columns."""
+def resource_envelope(df: DataFrame, kind: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Project resources of ``kind`` to the seven detail columns, plus any ``extra`` input columns."""
     return df.select(
         text_of(df, "gdid").alias("gdid"),
         text_of(df, "gdid_md5").alias("gdid_md5"),
@@ -137,20 +137,21 @@ def resource_envelope(df: DataFrame, kind: str) -> DataFrame:
         text_of(df, "category").alias("category"),
         document(df, kind).alias("json_detail"),
         F.col("p_day").cast("string").alias("p_day"),
+        *[df[c] for c in extra],
     )
 
 
-def db_documents(dbs: DataFrame) -> DataFrame:
+def db_documents(dbs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Detail rows of database snapshot rows, one per input row."""
-    return resource_envelope(dbs, "db")
+    return resource_envelope(dbs, "db", extra)
 
 
-def column_documents(columns: DataFrame) -> DataFrame:
+def column_documents(columns: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Detail rows of column snapshot rows, one per input row, with or without a parent table."""
-    return resource_envelope(columns, "column")
+    return resource_envelope(columns, "column", extra)
 
 
-def table_documents(tables_with_lists: DataFrame) -> DataFrame:
+def table_documents(tables_with_lists: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Detail rows of table rows that already carry ``columns`` and ``partitions`` JSON text."""
     with_space = tables_with_lists.withColumn("space_used", space_used_text(tables_with_lists))
-    return resource_envelope(with_space, "table")
+    return resource_envelope(with_space, "table", extra)

@@ -10,6 +10,7 @@ Python in the data path and no caching.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catalog_docs.functions.days import validate_day
 from catalog_docs.operators.documents import column_documents, db_documents, table_documents
@@ -22,16 +23,18 @@ def union_resources(dbs: DataFrame, tables: DataFrame, columns: DataFrame) -> Da
     return dbs.unionByName(tables).unionByName(columns)
 
 
-def detail_rows(snaps: Snapshots) -> DataFrame:
+def detail_rows(snaps: Snapshots, extra: tuple[str, ...] = ()) -> DataFrame:
     """Detail rows of already day-filtered, field-checked snapshots.
 
     Works for one day or many: tables and columns only meet on equal
     ``p_day``, so every row's document uses its own day's snapshots.
+    ``extra`` input columns present in all three snapshots (such as
+    ``etl_time``) are carried after the seven detail columns.
     """
     descriptors = column_descriptors(snaps.column)
     lists = lists_for_tables(descriptors, snaps.table)
-    tables = table_documents(attach_columns(snaps.table, lists))
-    return union_resources(db_documents(snaps.db), tables, column_documents(snaps.column))
+    tables = table_documents(attach_columns(snaps.table, lists), extra)
+    return union_resources(db_documents(snaps.db, extra), tables, column_documents(snaps.column, extra))
 
 
 def resolve_day(snaps: Snapshots, day: str | None) -> str:
@@ -43,17 +46,26 @@ def resolve_day(snaps: Snapshots, day: str | None) -> str:
     return validate_day(day)
 
 
-def day_snapshots(spark: SparkSession, source, day: str | None = None) -> tuple[Snapshots, str]:
-    """Open the snapshots, resolve the run day, check fields and filter to that day."""
+def day_snapshots(spark: SparkSession, source, day: str | None = None,
+                  loaded_by=None) -> tuple[Snapshots, str]:
+    """Open the snapshots, resolve the run day, check fields and filter to that day.
+
+    With ``loaded_by`` (a timestamp), only rows whose ``etl_time`` is at or
+    before it are kept: the day as it stood at that moment.
+    """
     snaps = open_snapshots(spark, source)
     day = resolve_day(snaps, day)
-    return snaps.checked().on_day(day), day
+    checked = snaps.checked().on_day(day)
+    if loaded_by is not None:
+        checked = checked.where(F.col("etl_time") <= F.lit(loaded_by).cast("timestamp_ntz"))
+    return checked, day
 
 
-def resource_detail(spark: SparkSession, source, day: str | None = None) -> DataFrame:
+def resource_detail(spark: SparkSession, source, day: str | None = None, loaded_by=None) -> DataFrame:
     """The seven-column detail table of ``day`` (default: the latest snapshot day).
 
-    Fails before any work when a snapshot lacks a required field.
+    Fails before any work when a snapshot lacks a required field.  With
+    ``loaded_by``, the day is rebuilt from the rows loaded by that time.
     """
-    snaps, _ = day_snapshots(spark, source, day)
+    snaps, _ = day_snapshots(spark, source, day, loaded_by)
     return detail_rows(snaps)
