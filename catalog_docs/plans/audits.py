@@ -15,15 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from catalog_docs.functions.days import validate_day
 from catalog_docs.functions.engine import HIVE, MYSQL
 from catalog_docs.functions.text import NULL_TEXT, text_of, trim_white_space
 from catalog_docs.operators.documents import LAYOUTS
 from catalog_docs.operators.fields import position_text
 from catalog_docs.plans.detail import day_snapshots, detail_rows
-from catalog_docs.sources.snapshots import COLUMN, DB, REGISTRY, SNAPSHOT_NAMES, TABLE, open_snapshots, read_snapshot
+from catalog_docs.sources.snapshots import REGISTRY, open_snapshots, read_snapshot
 
 # Standard warehouse location of the published detail table.
 DEFAULT_DETAIL_ROOT = "/warehouse/catalog_app.db/resource_detail"

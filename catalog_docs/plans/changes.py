@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catalog_docs.functions.days import previous_day, validate_day
+from catalog_docs.functions.days import previous_day, publish_time, validate_day
 from catalog_docs.operators.latest import latest_rows
 from catalog_docs.plans.detail import detail_rows, resolve_day
-from catalog_docs.sources.snapshots import SNAPSHOT_NAMES, open_snapshots, snapshot_days
+from catalog_docs.sources.snapshots import open_snapshots, snapshot_days
 from catalog_docs.workspace import new_work_dir
 
 IGNORED = ("p_day", "etl_time")
@@ -123,6 +123,23 @@ def detail_day_diff(spark: SparkSession, source, old_day: str | None = None, new
     return document_changes(detail_rows(both), old_day, new_day)
 
 
+def late_document_changes(spark: SparkSession, source, day: str | None = None, delay_hours: float = 6) -> DataFrame:
+    """Resources of ``day`` whose document changed because of rows loaded after the scheduled publish.
+
+    Compares the documents built from the rows loaded by the publish time
+    (midnight after the day plus ``delay_hours``) with those built from all
+    rows of the day: ``added`` resources arrived late, ``changed`` ones got
+    late corrections, repeats, or late columns in their lists.
+    """
+    snaps = open_snapshots(spark, source)
+    day = resolve_day(snaps, day)
+    checked = snaps.checked().on_day(day)
+    cutoff = F.lit(publish_time(day, delay_hours)).cast("timestamp_ntz")
+    on_time = detail_rows(checked.where(F.col("etl_time") <= cutoff)).withColumn("p_day", F.lit("published"))
+    now = detail_rows(checked).withColumn("p_day", F.lit("current"))
+    return document_changes(on_time.unionByName(now), "published", "current")
+
+
 INDEX_COLUMNS = ("resource_type", "gdid", "gdid_md5", "resource_name", "category", "json_detail", "last_seen")
 _DOC_FIELDS = ("gdid_md5", "resource_name", "category", "json_detail")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_docs.functions.days import validate_day
+from catalog_docs.functions.days import publish_time, validate_day
 from catalog_docs.operators.documents import column_documents, db_documents, table_documents
 from catalog_docs.operators.nesting import attach_columns, column_descriptors, lists_for_tables
 from catalog_docs.sources.snapshots import Snapshots, latest_day, open_snapshots
@@ -69,3 +69,15 @@ def resource_detail(spark: SparkSession, source, day: str | None = None, loaded_
     """
     snaps, _ = day_snapshots(spark, source, day, loaded_by)
     return detail_rows(snaps)
+
+
+def resource_detail_at_publish_time(spark: SparkSession, source, day: str | None = None,
+                                    delay_hours: float = 6) -> DataFrame:
+    """The detail rows of ``day`` as they stood at its scheduled publish time.
+
+    Only rows loaded by midnight after the day plus ``delay_hours`` count, so
+    this is what the daily job published on schedule, before late rows.
+    """
+    snaps = open_snapshots(spark, source)
+    day = resolve_day(snaps, day)
+    return resource_detail(spark, snaps, day, loaded_by=publish_time(day, delay_hours))

@@ -13,15 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catalog_docs.functions.days import previous_day, validate_day
+from catalog_docs.functions.days import previous_day
 from catalog_docs.functions.engine import HIVE, MYSQL
 from catalog_docs.functions.text import NULL_TEXT, text_of, trim_white_space
 from catalog_docs.operators.latest import representing_tables
 from catalog_docs.plans.detail import day_snapshots, resolve_day
-from catalog_docs.sources.snapshots import open_snapshots, require_fields, TABLE
-
-KINDS = {"db": "meta_db", "table": "meta_table", "column": "meta_column"}
-
+from catalog_docs.sources.snapshots import TABLE, open_snapshots, require_fields
 
 def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
     top = df.orderBy(*order).limit(k)

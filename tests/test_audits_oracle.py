@@ -31,3 +31,10 @@ def test_audit_matches_reference_sql(spark, data_root, name):
     for sf in ("sf0.001", "odd"):
         root = str(data_root / sf)
         assert_same(fn(spark, root), root, reference_sql(name), columns)
+
+
+def test_ambiguous_names_where_they_occur(spark, data_root):
+    root = str(data_root / "sf0.1")
+    df = audits.ambiguous_database_names(spark, root)
+    assert df.count() >= 1
+    assert_same(df, root, reference_sql("ambiguous_database_names"), ["db_name", "databases", "engines", "tables"])

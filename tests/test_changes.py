@@ -94,3 +94,24 @@ def test_index_upsert_keeps_newest_day_and_is_idempotent(spark, data_root, scrat
     # Re-apply an old day and the newest day: nothing changes.
     again = changes.resource_index_upsert(spark, root, index_root, days=["2024-03-02", max(r.p_day for r in all_rows)])
     assert sorted(map(tuple, again.collect())) == before
+
+
+def test_late_document_changes_match_brute_force(spark, data_root):
+    from catalog_docs.plans.detail import resource_detail_at_publish_time
+
+    root = str(data_root / "odd")
+    day = latest_day(open_snapshots(spark, root))
+    got = {tuple(r) for r in changes.late_document_changes(spark, root).collect()}
+    want = _brute_doc_diff(resource_detail_at_publish_time(spark, root, day).collect(),
+                           resource_detail(spark, root, day).collect())
+    assert got == want
+
+
+def test_detail_at_publish_time_matches_reference_sql(spark, data_root):
+    from catalog_docs.plans.detail import resource_detail_at_publish_time
+
+    for sf in ("sf0.001", "odd"):
+        root = str(data_root / sf)
+        assert_same(resource_detail_at_publish_time(spark, root), root,
+                    reference_sql("resource_detail_at_publish_time"),
+                    ["gdid", "gdid_md5", "resource_name", "resource_type", "category", "json_detail", "p_day"])
