@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from catalog_docs.functions.days import previous_day, publish_time, validate_day
 from catalog_docs.operators.latest import latest_rows
 from catalog_docs.plans.detail import detail_rows, resolve_day
-from catalog_docs.sources.snapshots import open_snapshots, snapshot_days
+from catalog_docs.sources.snapshots import open_snapshots
 from catalog_docs.workspace import new_work_dir
 
 IGNORED = ("p_day", "etl_time")
@@ -144,20 +144,22 @@ INDEX_COLUMNS = ("resource_type", "gdid", "gdid_md5", "resource_name", "category
 _DOC_FIELDS = ("gdid_md5", "resource_name", "category", "json_detail")
 
 
-def merge_day(index: DataFrame, detail: DataFrame, day: str) -> DataFrame:
-    """Merge one day of detail rows (with ``etl_time``) into a current-state index.
+def merge_days(index: DataFrame, detail: DataFrame) -> DataFrame:
+    """Merge detail rows (with ``p_day`` and ``etl_time``) of one or more days into a current-state index.
 
-    A resource present on ``day`` takes the document of its latest-loaded row
-    unless the index already holds a newer day for it; resources absent on
-    ``day`` are kept.  Merging a day twice, or an older day later, changes
-    nothing.
+    Per resource the newest day wins, and within that day the latest-loaded
+    row; resources without rows are kept.  Because the newest day wins,
+    merging several days at once gives the same index as merging them one
+    by one in ascending order, and merging a day again, or an older day
+    later, changes nothing.
     """
     winners = detail.groupBy("resource_type", "gdid").agg(
-        F.max_by(F.struct(*_DOC_FIELDS), F.col("etl_time")).alias("_w")
-    ).select("resource_type", "gdid", *[F.col("_w")[c].alias(c) for c in _DOC_FIELDS], F.lit(day).alias("last_seen"))
+        F.max_by(F.struct(*_DOC_FIELDS, F.col("p_day").alias("last_seen")), F.struct("p_day", "etl_time")).alias("_w")
+    ).select("resource_type", "gdid", *[F.col("_w")[c].alias(c) for c in (*_DOC_FIELDS, "last_seen")])
     cur = index.alias("cur")
     new = winners.alias("new")
-    joined = cur.join(new, (F.col("cur.resource_type") == F.col("new.resource_type")) & (F.col("cur.gdid") == F.col("new.gdid")), "full")
+    same_key = (F.col("cur.resource_type") == F.col("new.resource_type")) & (F.col("cur.gdid") == F.col("new.gdid"))
+    joined = cur.join(new, same_key, "full")
     take_new = F.col("new.last_seen").isNotNull() & (
         F.col("cur.last_seen").isNull() | (F.col("cur.last_seen") <= F.col("new.last_seen"))
     )
@@ -169,7 +171,8 @@ class ResourceIndex:
 
     Each merge writes a new version folder under ``root`` and then records it
     in ``root/_current``; a stopped merge leaves the previous version current,
-    and rerunning it writes the same version again.
+    and rerunning it writes the same version again.  Reading the previous
+    version from its folder keeps every merge's lineage one step long.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -190,25 +193,24 @@ class ResourceIndex:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(f"{self.root}/version={version}")
 
-    def apply(self, detail: DataFrame, day: str) -> None:
+    def apply(self, detail: DataFrame) -> None:
+        """Merge detail rows of any number of days and make the result current."""
         version = self._pointer() + 1
-        merged = merge_day(self.current(), detail, validate_day(day))
+        merged = merge_days(self.current(), detail)
         merged.write.mode("overwrite").parquet(f"{self.root}/version={version}")
-        self.spark.createDataFrame([(version, day)], "version int, day string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{self.root}/_current")
+        self.spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/_current"
+        )
 
 
 def resource_index_upsert(spark: SparkSession, source, index_root: str | None = None,
                           days: list[str] | None = None) -> DataFrame:
-    """Merge every snapshot day (ascending) into a persistent document index and return it."""
-    snaps = open_snapshots(spark, source)
-    if days is None:
-        days = sorted(r["p_day"] for r in snapshot_days(snaps).collect())
+    """Merge snapshot days (default: all) into a persistent document index and return it."""
+    snaps = open_snapshots(spark, source).checked()
+    if days is not None:
+        snaps = snaps.where(F.col("p_day").isin([validate_day(d) for d in days]))
     index = ResourceIndex(spark, index_root or new_work_dir(spark, "resource_index"))
-    checked = snaps.checked()
-    for day in days:
-        index.apply(detail_rows(checked.on_day(validate_day(day)), extra=("etl_time",)), day)
+    index.apply(detail_rows(snaps, extra=("etl_time",)))
     return index.current()
 
 

@@ -115,3 +115,12 @@ def test_detail_at_publish_time_matches_reference_sql(spark, data_root):
         assert_same(resource_detail_at_publish_time(spark, root), root,
                     reference_sql("resource_detail_at_publish_time"),
                     ["gdid", "gdid_md5", "resource_name", "resource_type", "category", "json_detail", "p_day"])
+
+
+def test_index_merged_day_by_day_equals_one_merge(spark, data_root, scratch):
+    root = str(data_root / "odd")
+    at_once = sorted(map(tuple, changes.resource_index_upsert(spark, root, f"{scratch}/a").collect()))
+    index_root = f"{scratch}/b"
+    for day in ["2024-03-01", "2024-03-02", "2024-03-03", "2024-03-04", "2024-03-05"]:
+        stepwise = changes.resource_index_upsert(spark, root, index_root, days=[day])
+    assert sorted(map(tuple, stepwise.collect())) == at_once

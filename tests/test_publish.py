@@ -110,3 +110,18 @@ def test_catalog_table_gets_one_partition_per_day(spark, sf001, scratch):
     via_table = spark.table(table).where("p_day = '2024-03-03'")
     assert rows_of(via_table) == rows_of(resource_detail(spark, sf001, "2024-03-03"))
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_backfill_resumed_after_a_stop_equals_one_run(spark, sf001, scratch):
+    whole = publish.backfill_resource_detail(spark, sf001, root=f"{scratch}/one")
+    resumed_root = f"{scratch}/two"
+    registry = publish.PartitionRegistry(spark, f"{scratch}/reg")
+    publish.backfill_resource_detail(spark, sf001, last="2024-03-02", root=resumed_root, registry=registry)
+    resumed = publish.backfill_resource_detail(spark, sf001, root=resumed_root, registry=registry)
+    assert rows_of(resumed) == rows_of(whole)
+    days = sorted(r.p_day for r in registry.partitions().collect())
+    assert days == sorted(set(days)) and len(days) == 5
+    # A range leaves days outside it alone.
+    before = rows_of(publish.read_day_partition(spark, resumed_root, "2024-03-05"))
+    publish.backfill_resource_detail(spark, sf001, first="2024-03-01", last="2024-03-01", root=resumed_root, registry=registry)
+    assert rows_of(publish.read_day_partition(spark, resumed_root, "2024-03-05")) == before
