@@ -125,3 +125,25 @@ def test_backfill_resumed_after_a_stop_equals_one_run(spark, sf001, scratch):
     before = rows_of(publish.read_day_partition(spark, resumed_root, "2024-03-05"))
     publish.backfill_resource_detail(spark, sf001, first="2024-03-01", last="2024-03-01", root=resumed_root, registry=registry)
     assert rows_of(publish.read_day_partition(spark, resumed_root, "2024-03-05")) == before
+
+
+def test_republish_rewrites_only_days_with_late_rows(spark, data_root, scratch):
+    from catalog_docs.plans.audits import publish_deadline
+
+    # Keep the late rows of one day only, so the other days have none.
+    on_time = (F.col("etl_time") <= publish_deadline(6)) | (F.col("p_day") == "2024-03-03")
+    root = open_snapshots(spark, str(data_root / "odd")).where(on_time)
+    out = f"{scratch}/detail"
+    registry = publish.PartitionRegistry(spark, f"{scratch}/reg")
+    publish.backfill_resource_detail(spark, root, root=out, registry=registry)
+    late = set(publish.late_days(root))
+    assert late == {"2024-03-03"}
+    all_days = {d[len("p_day="):] for d in os.listdir(out) if d.startswith("p_day=")}
+    assert late and late < all_days
+    stamps = {d: sorted((f, os.stat(f"{out}/p_day={d}/{f}").st_mtime_ns) for f in os.listdir(f"{out}/p_day={d}"))
+              for d in all_days}
+    republished = publish.republish_late_days(spark, root, root=out, registry=registry)
+    assert {r.p_day for r in republished.select("p_day").distinct().collect()} == late
+    for d in all_days - late:
+        assert sorted((f, os.stat(f"{out}/p_day={d}/{f}").st_mtime_ns) for f in os.listdir(f"{out}/p_day={d}")) == stamps[d]
+    assert sorted(r.p_day for r in registry.partitions().collect()) == sorted(all_days)
