@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _ISO_DAY = re.compile(r"\d{4}-\d{2}-\d{2}")
 
 
@@ -41,3 +44,9 @@ def publish_time(day: str, delay_hours: float = 6) -> dt.datetime:
 def today(spark) -> str:
     """Today in the session time zone, as ``yyyy-MM-dd``."""
     return spark.range(1).selectExpr("date_format(current_date(), 'yyyy-MM-dd') AS d").first()["d"]
+
+
+def wall_clock(moment) -> Column:
+    """A ``timestamp_ntz`` literal for ``moment`` (a naive datetime or ISO text), free of any time zone."""
+    text = moment.isoformat(sep=" ") if isinstance(moment, dt.datetime) else str(moment)
+    return F.lit(text).cast("timestamp_ntz")

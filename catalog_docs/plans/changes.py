@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catalog_docs.functions.days import previous_day, publish_time, validate_day
+from catalog_docs.functions.days import previous_day, publish_time, validate_day, wall_clock
 from catalog_docs.operators.latest import latest_rows
 from catalog_docs.plans.detail import detail_rows, resolve_day
 from catalog_docs.sources.snapshots import open_snapshots
@@ -134,12 +134,43 @@ def late_document_changes(spark: SparkSession, source, day: str | None = None, d
     snaps = open_snapshots(spark, source)
     day = resolve_day(snaps, day)
     checked = snaps.checked().on_day(day)
-    cutoff = F.lit(publish_time(day, delay_hours)).cast("timestamp_ntz")
+    cutoff = wall_clock(publish_time(day, delay_hours))
     on_time = detail_rows(checked.where(F.col("etl_time") <= cutoff)).withColumn("p_day", F.lit("published"))
     now = detail_rows(checked).withColumn("p_day", F.lit("current"))
     return document_changes(on_time.unionByName(now), "published", "current")
 
 
+def _latest_on(df: DataFrame, day: str) -> DataFrame:
+    return latest_rows(df.where(F.col("p_day") == F.lit(day)))
+
+
+def _field_changes(df: DataFrame, old_day: str, new_day: str, field: str, carried: tuple[str, ...]) -> DataFrame:
+    """Resources present on both days whose latest-loaded row changed ``field`` (nulls compared as values)."""
+    before = _latest_on(df, old_day).select("gdid", F.col(field).alias(f"{field}_before"))
+    after = _latest_on(df, new_day).select("gdid", *carried, F.col(field).alias(f"{field}_after"))
+    both = after.join(before, "gdid")
+    return both.where(~F.col(f"{field}_before").eqNullSafe(F.col(f"{field}_after")))
+
+
+def column_comment_changes(spark: SparkSession, source, day: str | None = None) -> DataFrame:
+    """Columns whose comment changed from the calendar day before ``day``, for documentation review."""
+    snaps = open_snapshots(spark, source)
+    day = resolve_day(snaps, day)
+    changed = _field_changes(snaps.checked().column, previous_day(day), day, "column_comment", ("table_gdid", "column_name"))
+    return changed.select("gdid", "table_gdid", "column_name",
+                          F.col("column_comment_before").alias("comment_before"),
+                          F.col("column_comment_after").alias("comment_after"))
+
+
+def owner_transfers(spark: SparkSession, source, day: str | None = None) -> DataFrame:
+    """Tables whose owner changed from the calendar day before ``day``."""
+    snaps = open_snapshots(spark, source)
+    day = resolve_day(snaps, day)
+    return _field_changes(snaps.checked().table, previous_day(day), day, "owner_name", ("table_name",)).select(
+        "gdid", "table_name", "owner_name_before", "owner_name_after"
+    )
+
+
 INDEX_COLUMNS = ("resource_type", "gdid", "gdid_md5", "resource_name", "category", "json_detail", "last_seen")
 _DOC_FIELDS = ("gdid_md5", "resource_name", "category", "json_detail")
 

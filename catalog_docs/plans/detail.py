@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_docs.functions.days import publish_time, validate_day
+from catalog_docs.functions.days import publish_time, validate_day, wall_clock
 from catalog_docs.operators.documents import column_documents, db_documents, table_documents
 from catalog_docs.operators.nesting import attach_columns, column_descriptors, lists_for_tables
 from catalog_docs.sources.snapshots import Snapshots, latest_day, open_snapshots
@@ -57,7 +57,7 @@ def day_snapshots(spark: SparkSession, source, day: str | None = None,
     day = resolve_day(snaps, day)
     checked = snaps.checked().on_day(day)
     if loaded_by is not None:
-        checked = checked.where(F.col("etl_time") <= F.lit(loaded_by).cast("timestamp_ntz"))
+        checked = checked.where(F.col("etl_time") <= wall_clock(loaded_by))
     return checked, day
 
 

@@ -15,6 +15,9 @@ from tests.oracle import assert_same
 WITH_SQL = {
     "snapshot_diff": (changes.snapshot_diff, ["source", "gdid", "change"]),
     "resource_history": (changes.resource_history, ["source", "gdid", "valid_from", "valid_to", "version"]),
+    "column_comment_changes": (changes.column_comment_changes,
+                               ["gdid", "table_gdid", "column_name", "comment_before", "comment_after"]),
+    "owner_transfers": (changes.owner_transfers, ["gdid", "table_name", "owner_name_before", "owner_name_after"]),
 }
 
 
@@ -124,3 +127,18 @@ def test_index_merged_day_by_day_equals_one_merge(spark, data_root, scratch):
     for day in ["2024-03-01", "2024-03-02", "2024-03-03", "2024-03-04", "2024-03-05"]:
         stepwise = changes.resource_index_upsert(spark, root, index_root, days=[day])
     assert sorted(map(tuple, stepwise.collect())) == at_once
+
+
+def test_cutoff_does_not_depend_on_the_session_time_zone(spark, data_root):
+    from catalog_docs.plans.detail import resource_detail_at_publish_time
+
+    root = str(data_root / "odd")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = collections.Counter(map(tuple, resource_detail_at_publish_time(spark, root).collect()))
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        la = collections.Counter(map(tuple, resource_detail_at_publish_time(spark, root).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert utc == la
