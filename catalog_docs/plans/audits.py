@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from catalog_docs.functions.engine import HIVE, MYSQL
 from catalog_docs.functions.text import NULL_TEXT, text_of, trim_white_space
-from catalog_docs.operators.documents import LAYOUTS
+from catalog_docs.operators.documents import DETAIL_COLUMNS, LAYOUTS
 from catalog_docs.operators.fields import position_text
 from catalog_docs.plans.detail import day_snapshots, detail_rows
 from catalog_docs.sources.snapshots import REGISTRY, open_snapshots, read_snapshot
@@ -257,30 +257,31 @@ def check_detail_rows(detail: DataFrame) -> DataFrame:
     A row is bad when a column is null, the document does not parse, its key
     set or value types differ from its kind's layout, ``tags`` is not one
     string, its ``gdid`` or ``name`` disagree with the row, or (for tables)
-    an embedded list is not an array of four-string-key objects.
+    an embedded list is not an array of four-string-key objects.  Each
+    document is parsed once, into a variant, and every check reads that.
     """
-    doc = F.expr("try_parse_json(json_detail)")
-    shape = F.expr("schema_of_variant(try_parse_json(json_detail))")
+    parsed = detail.select(*DETAIL_COLUMNS, F.expr("try_parse_json(json_detail)").alias("_doc"))
+    doc = F.col("_doc")
     expected = F.when(F.col("resource_type") == "db", F.lit(_expected_schema("db"))) \
         .when(F.col("resource_type") == "table", F.lit(_expected_schema("table"))) \
         .when(F.col("resource_type") == "column", F.lit(_expected_schema("column")))
-    tags_ok = F.expr("array_size(variant_get(try_parse_json(json_detail), '$.data.tags', 'array<string>')) = 1")
-    gdid_ok = F.expr("variant_get(try_parse_json(json_detail), '$.data.gdid', 'string')") == F.col("gdid")
-    name_ok = F.expr("variant_get(try_parse_json(json_detail), '$.data.name', 'string')") == F.col("resource_name")
+    tags_ok = F.array_size(F.try_variant_get(doc, "$.data.tags", "array<string>")) == 1
+    gdid_ok = F.try_variant_get(doc, "$.data.gdid", "string") == F.col("gdid")
+    name_ok = F.try_variant_get(doc, "$.data.name", "string") == F.col("resource_name")
 
     def list_ok(key: str):
-        inner = F.expr(f"schema_of_variant(try_parse_json(variant_get(try_parse_json(json_detail), '$.data.{key}', 'string')))")
-        return inner.isin(_LIST_SCHEMA, "ARRAY<VOID>")
+        inner = F.try_parse_json(F.try_variant_get(doc, f"$.data.{key}", "string"))
+        return F.schema_of_variant(inner).isin(_LIST_SCHEMA, "ARRAY<VOID>")
 
     lists_ok = F.when(F.col("resource_type") == "table", list_ok("columns") & list_ok("partitions")).otherwise(F.lit(True))
     any_null = F.lit(False)
-    for c in ("gdid", "gdid_md5", "resource_name", "resource_type", "category", "json_detail", "p_day"):
+    for c in DETAIL_COLUMNS:
         any_null = any_null | F.col(c).isNull()
-    good = doc.isNotNull() & (shape == expected) & tags_ok & gdid_ok & name_ok & lists_ok
-    bad = any_null | ~F.coalesce(good, F.lit(False))
-    return detail.groupBy("resource_type").agg(
+    good = doc.isNotNull() & (F.schema_of_variant(doc) == expected) & tags_ok & gdid_ok & name_ok & lists_ok
+    flagged = parsed.select("resource_type", (any_null | ~F.coalesce(good, F.lit(False))).alias("_bad"))
+    return flagged.groupBy("resource_type").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(bad, F.lit(1))).alias("bad_rows"),
+        F.count(F.when(F.col("_bad"), F.lit(1))).alias("bad_rows"),
     )
 
 
