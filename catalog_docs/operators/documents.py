@@ -141,6 +141,11 @@ def resource_envelope(df: DataFrame, kind: str, extra: tuple[str, ...] = ()) ->
     )
 
 
+def stamp_run_day(df: DataFrame, day: str) -> DataFrame:
+    """Set ``p_day`` of every row to the run day, resolved once for scans, rows and output path."""
+    return df.withColumn("p_day", F.lit(day))
+
+
 def db_documents(dbs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Detail rows of database snapshot rows, one per input row."""
     return resource_envelope(dbs, "db", extra)

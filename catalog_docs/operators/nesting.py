@@ -112,6 +112,14 @@ def lists_for_tables(descriptors: DataFrame, tables: DataFrame) -> DataFrame:
     return column_lists_json(sorted_entries(matched))
 
 
+def default_empty_lists(joined: DataFrame) -> DataFrame:
+    """Give table rows that matched no list the empty list ``[]`` for both ``columns`` and ``partitions``."""
+    return joined.withColumns({
+        "columns": F.coalesce(joined["columns"], F.lit("[]")),
+        "partitions": F.coalesce(joined["partitions"], F.lit("[]")),
+    })
+
+
 def attach_columns(tables: DataFrame, lists: DataFrame) -> DataFrame:
     """Left join of table rows to their lists on ``(p_day, s(gdid))``; tables without columns get ``[]``.
 
@@ -122,8 +130,8 @@ def attach_columns(tables: DataFrame, lists: DataFrame) -> DataFrame:
     joined = keyed.join(
         lists.withColumnRenamed("table_key", "_table_key"), ["p_day", "_table_key"], "left"
     )
-    return joined.select(
+    return default_empty_lists(joined.select(
         *[joined[c] for c in tables.columns],
-        F.coalesce(joined["columns_json"], F.lit("[]")).alias("columns"),
-        F.coalesce(joined["partitions_json"], F.lit("[]")).alias("partitions"),
-    )
+        joined["columns_json"].alias("columns"),
+        joined["partitions_json"].alias("partitions"),
+    ))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_docs.functions.days import publish_time, validate_day, wall_clock
-from catalog_docs.operators.documents import column_documents, db_documents, table_documents
+from catalog_docs.operators.documents import column_documents, db_documents, stamp_run_day, table_documents
 from catalog_docs.operators.nesting import attach_columns, column_descriptors, lists_for_tables
 from catalog_docs.sources.snapshots import Snapshots, latest_day, open_snapshots
 
@@ -67,8 +67,8 @@ def resource_detail(spark: SparkSession, source, day: str | None = None, loaded_
     Fails before any work when a snapshot lacks a required field.  With
     ``loaded_by``, the day is rebuilt from the rows loaded by that time.
     """
-    snaps, _ = day_snapshots(spark, source, day, loaded_by)
-    return detail_rows(snaps)
+    snaps, day = day_snapshots(spark, source, day, loaded_by)
+    return stamp_run_day(detail_rows(snaps), day)
 
 
 def resource_detail_at_publish_time(spark: SparkSession, source, day: str | None = None,

@@ -233,3 +233,28 @@ def latest_day(snaps: Snapshots) -> str | None:
     """The most recent snapshot day present in any snapshot, or ``None`` when all are empty."""
     row = snapshot_days(snaps).agg(F.max("p_day").alias("d")).first()
     return row["d"] if row else None
+
+
+def _scan(spark: SparkSession, source, name: str, day: str) -> DataFrame:
+    if isinstance(source, DataFrame):
+        df = source
+    elif isinstance(source, str) and "/" not in source and spark.catalog.tableExists(source):
+        df = spark.table(source)
+    else:
+        df = read_snapshot(spark, str(source), name)
+    return require_fields(df, name).where(day_filter(day))
+
+
+def scan_db_snapshot(spark: SparkSession, source, day: str) -> DataFrame:
+    """One day of the database snapshot, from a DataFrame, a catalog table or a Parquet folder."""
+    return _scan(spark, source, DB, day)
+
+
+def scan_table_snapshot(spark: SparkSession, source, day: str) -> DataFrame:
+    """One day of the table snapshot, from a DataFrame, a catalog table or a Parquet folder."""
+    return _scan(spark, source, TABLE, day)
+
+
+def scan_column_snapshot(spark: SparkSession, source, day: str) -> DataFrame:
+    """One day of the column snapshot, from a DataFrame, a catalog table or a Parquet folder."""
+    return _scan(spark, source, COLUMN, day)
