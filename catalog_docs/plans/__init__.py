@@ -11,7 +11,7 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The DuckDB statement that states what query ``name`` returns over the snapshot views.
 
     Each ``<name>.sql`` file beside the query code reads views named after the
@@ -21,6 +21,6 @@ def reference_sql(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
-    """Names of all queries that have a reference statement."""
+def expected_sql_names() -> list[str]:
+    """Names of all queries that have an expected-result statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

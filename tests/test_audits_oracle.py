@@ -2,7 +2,7 @@
 
 import pytest
 
-from catalog_docs.plans import audits, reference_sql
+from catalog_docs.plans import audits, expected_sql
 from tests.oracle import assert_same
 
 AUDITS = {
@@ -26,15 +26,15 @@ AUDITS = {
 
 
 @pytest.mark.parametrize("name", sorted(AUDITS))
-def test_audit_matches_reference_sql(spark, data_root, name):
+def test_audit_matches_expected_sql(spark, data_root, name):
     fn, columns = AUDITS[name]
     for sf in ("sf0.001", "odd"):
         root = str(data_root / sf)
-        assert_same(fn(spark, root), root, reference_sql(name), columns)
+        assert_same(fn(spark, root), root, expected_sql(name), columns)
 
 
 def test_ambiguous_names_where_they_occur(spark, data_root):
     root = str(data_root / "sf0.1")
     df = audits.ambiguous_database_names(spark, root)
     assert df.count() >= 1
-    assert_same(df, root, reference_sql("ambiguous_database_names"), ["db_name", "databases", "engines", "tables"])
+    assert_same(df, root, expected_sql("ambiguous_database_names"), ["db_name", "databases", "engines", "tables"])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalog_docs.functions.days import previous_day
-from catalog_docs.plans import changes, reference_sql
+from catalog_docs.plans import changes, expected_sql
 from catalog_docs.plans.detail import resource_detail
 from catalog_docs.sources.snapshots import latest_day, open_snapshots
 from tests.oracle import assert_same
@@ -22,18 +22,18 @@ WITH_SQL = {
 
 
 @pytest.mark.parametrize("name", sorted(WITH_SQL))
-def test_change_query_matches_reference_sql(spark, data_root, name):
+def test_change_query_matches_expected_sql(spark, data_root, name):
     fn, columns = WITH_SQL[name]
     for sf in ("sf0.001", "odd"):
         root = str(data_root / sf)
-        assert_same(fn(spark, root), root, reference_sql(name), columns)
+        assert_same(fn(spark, root), root, expected_sql(name), columns)
 
 
 def test_dedup_writes_only_kept_rows(spark, data_root, scratch):
     root = str(data_root / "odd")
     out = f"{scratch}/clean"
     summary = changes.dedup_snapshots(spark, root, out)
-    assert_same(summary, root, reference_sql("dedup_snapshots"),
+    assert_same(summary, root, expected_sql("dedup_snapshots"),
                 ["source", "gdid", "p_day", "etl_time", "dropped_rows"])
     snaps = open_snapshots(spark, root)
     for name, df in snaps.by_name().items():
@@ -110,13 +110,13 @@ def test_late_document_changes_match_brute_force(spark, data_root):
     assert got == want
 
 
-def test_detail_at_publish_time_matches_reference_sql(spark, data_root):
+def test_detail_at_publish_time_matches_expected_sql(spark, data_root):
     from catalog_docs.plans.detail import resource_detail_at_publish_time
 
     for sf in ("sf0.001", "odd"):
         root = str(data_root / sf)
         assert_same(resource_detail_at_publish_time(spark, root), root,
-                    reference_sql("resource_detail_at_publish_time"),
+                    expected_sql("resource_detail_at_publish_time"),
                     ["gdid", "gdid_md5", "resource_name", "resource_type", "category", "json_detail", "p_day"])
 
 

@@ -4,15 +4,15 @@ import os
 
 import pytest
 
-from catalog_docs.plans import ingest, reference_sql
+from catalog_docs.plans import ingest, expected_sql
 from catalog_docs.sources.snapshots import MissingFieldError, SCHEMAS
 from tests.oracle import assert_same
 
 
-def test_schema_check_matches_reference_sql(spark, data_root):
+def test_schema_check_matches_expected_sql(spark, data_root):
     for sf in ("sf0.001", "odd"):
         root = str(data_root / sf)
-        assert_same(ingest.snapshot_schema_check(spark, root), root, reference_sql("snapshot_schema_check"),
+        assert_same(ingest.snapshot_schema_check(spark, root), root, expected_sql("snapshot_schema_check"),
                     ["source", "field", "present", "data_type"])
 
 
@@ -20,7 +20,7 @@ def test_ingest_writes_every_row_partitioned_by_day(spark, data_root, scratch):
     root = str(data_root / "odd")
     out = f"{scratch}/tables"
     summary = ingest.ingest_snapshots(spark, root, out)
-    assert_same(summary, root, reference_sql("ingest_snapshots"), ["source", "p_day", "rows", "distinct_gdids", "repeated_rows"])
+    assert_same(summary, root, expected_sql("ingest_snapshots"), ["source", "p_day", "rows", "distinct_gdids", "repeated_rows"])
     for name in ("meta_db", "meta_table", "meta_column"):
         assert any(d.startswith("p_day=") for d in os.listdir(f"{out}/{name}"))
         written = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/{name}")

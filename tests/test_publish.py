@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from catalog_docs.plans import publish, reference_sql
+from catalog_docs.plans import publish, expected_sql
 from catalog_docs.plans.detail import resource_detail
 from catalog_docs.sources.snapshots import MissingFieldError, Snapshots, open_snapshots
 from tests.oracle import assert_same, rows_of
@@ -14,16 +14,16 @@ DETAIL = ["gdid", "gdid_md5", "resource_name", "resource_type", "category", "jso
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_publish_backfill_republish_match_reference_sql(spark, data_root, scratch, sf):
+def test_publish_backfill_republish_match_expected_sql(spark, data_root, scratch, sf):
     root = str(data_root / sf)
     got = publish.publish_resource_detail(spark, root, root=f"{scratch}/pub")
-    assert_same(got, root, reference_sql("publish_resource_detail"), DETAIL)
+    assert_same(got, root, expected_sql("publish_resource_detail"), DETAIL)
     assert_same(publish.backfill_resource_detail(spark, root, root=f"{scratch}/all"), root,
-                reference_sql("backfill_resource_detail"), DETAIL)
+                expected_sql("backfill_resource_detail"), DETAIL)
     assert_same(publish.republish_late_days(spark, root, root=f"{scratch}/late"), root,
-                reference_sql("republish_late_days"), DETAIL)
+                expected_sql("republish_late_days"), DETAIL)
     assert_same(publish.register_day_partition(spark, root, registry_path=f"{scratch}/reg"), root,
-                reference_sql("register_day_partition"), ["p_day", "location"])
+                expected_sql("register_day_partition"), ["p_day", "location"])
 
 
 def test_register_keeps_existing_location_and_is_idempotent(spark, sf001, scratch):

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from catalog_docs.plans import reference_sql, reports
+from catalog_docs.plans import expected_sql, reports
 from tests.oracle import assert_same, duck
 
 REPORTS = {
@@ -22,11 +22,11 @@ REPORTS = {
 
 
 @pytest.mark.parametrize("name", sorted(REPORTS))
-def test_report_matches_reference_sql(spark, data_root, name):
+def test_report_matches_expected_sql(spark, data_root, name):
     fn, columns = REPORTS[name]
     for sf in ("sf0.001", "odd"):
         root = str(data_root / sf)
-        assert_same(fn(spark, root), root, reference_sql(name), columns)
+        assert_same(fn(spark, root), root, expected_sql(name), columns)
 
 
 def test_distinct_name_estimate_within_five_percent(spark, data_root):
