@@ -37,8 +37,12 @@ def as_text(c: Column, data_type: T.DataType) -> Column:
 
 
 def text_of(df: DataFrame, name: str) -> Column:
-    """``as_text`` for field ``name`` of ``df``, dispatching on its actual type."""
-    return as_text(df[name], df.schema[name].dataType)
+    """``as_text`` for field ``name`` of ``df``, dispatching on its actual type.
+
+    The column is referenced by name, which resolves when the expression is
+    used on ``df``; that saves a round trip to the JVM per field.
+    """
+    return as_text(F.col(name), df.schema[name].dataType)
 
 
 def trim_white_space(c: Column) -> Column:
