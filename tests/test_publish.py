@@ -147,3 +147,23 @@ def test_republish_rewrites_only_days_with_late_rows(spark, data_root, scratch):
     for d in all_days - late:
         assert sorted((f, os.stat(f"{out}/p_day={d}/{f}").st_mtime_ns) for f in os.listdir(f"{out}/p_day={d}")) == stamps[d]
     assert sorted(r.p_day for r in registry.partitions().collect()) == sorted(all_days)
+
+
+def test_published_day_sizes_match_the_folders(spark, sf001, scratch):
+    root = f"{scratch}/detail"
+    publish.backfill_resource_detail(spark, sf001, root=root)
+    empty = open_snapshots(spark, sf001)
+    empty = Snapshots(empty.db.limit(0), empty.table.limit(0), empty.column.limit(0))
+    publish.publish_resource_detail(spark, empty, "2024-03-09", root=root)
+    got = {r.p_day: r for r in publish.published_day_sizes(spark, root).collect()}
+    for day in ("2024-03-01", "2024-03-05"):
+        folder = f"{root}/p_day={day}"
+        parquet = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        detail = resource_detail(spark, sf001, day).groupBy("resource_type").count().collect()
+        counts = {r["resource_type"]: r["count"] for r in detail}
+        row = got[day]
+        assert (row.db_rows, row.table_rows, row.column_rows) == (counts.get("db", 0), counts.get("table", 0), counts.get("column", 0))
+        assert row.files == len(parquet)
+        assert row.bytes == sum(os.path.getsize(f"{folder}/{f}") for f in parquet)
+    empty_day = got["2024-03-09"]
+    assert (empty_day.db_rows, empty_day.table_rows, empty_day.column_rows) == (0, 0, 0) and empty_day.files >= 1
