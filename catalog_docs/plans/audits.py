@@ -7,8 +7,10 @@ rows that arrived after their day was published, and malformed documents.
 Keys follow the documents: a column belongs to table key ``s(table_gdid)``
 (``NULL`` for null) and a table's key is ``s(gdid)``.
 
-All audits aggregate before they join, so repeated rows and the single hot
-table or null key collapse map-side before any shuffle.
+Join inputs are reduced to distinct keys (or distinct key and engine pairs)
+first, aggregates combine partially before their shuffle, and distinct
+counts go through Spark's two-phase distinct aggregation, which spreads a
+hot key (the very wide table, the ``NULL`` key) over its distinct values.
 """
 
 from __future__ import annotations

@@ -107,6 +107,11 @@ def test_catalog_table_gets_one_partition_per_day(spark, sf001, scratch):
     publish.publish_resource_detail(spark, sf001, "2024-03-03", root=root, registry=registry)
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     assert parts == ["p_day=2024-03-03"]
+    # Registering the day again at another location keeps the first one.
+    assert publish.register_in_catalog(spark, table, "2024-03-03", f"{scratch}/elsewhere") is False
+    described = spark.sql(f"DESCRIBE FORMATTED {table} PARTITION (p_day = '2024-03-03')").collect()
+    location = [r.data_type for r in described if r.col_name == "Location"][0]
+    assert location.rstrip("/").endswith("detail/p_day=2024-03-03")
     via_table = spark.table(table).where("p_day = '2024-03-03'")
     assert rows_of(via_table) == rows_of(resource_detail(spark, sf001, "2024-03-03"))
     spark.sql(f"DROP TABLE {table}")
