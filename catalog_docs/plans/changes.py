@@ -116,10 +116,10 @@ def detail_day_diff(spark: SparkSession, source, old_day: str | None = None, new
     Documents are generated with a fixed key order, so equal text means
     equal JSON.
     """
-    snaps = open_snapshots(spark, source)
+    snaps = open_snapshots(spark, source).checked()
     new_day = resolve_day(snaps, new_day)
     old_day = validate_day(old_day) if old_day is not None else previous_day(new_day)
-    both = snaps.checked().where(F.col("p_day").isin(old_day, new_day))
+    both = snaps.where(F.col("p_day").isin(old_day, new_day))
     return document_changes(detail_rows(both), old_day, new_day)
 
 
@@ -131,9 +131,9 @@ def late_document_changes(spark: SparkSession, source, day: str | None = None, d
     rows of the day: ``added`` resources arrived late, ``changed`` ones got
     late corrections, repeats, or late columns in their lists.
     """
-    snaps = open_snapshots(spark, source)
+    snaps = open_snapshots(spark, source).checked()
     day = resolve_day(snaps, day)
-    checked = snaps.checked().on_day(day)
+    checked = snaps.on_day(day)
     cutoff = wall_clock(publish_time(day, delay_hours))
     on_time = detail_rows(checked.where(F.col("etl_time") <= cutoff)).withColumn("p_day", F.lit("published"))
     now = detail_rows(checked).withColumn("p_day", F.lit("current"))
@@ -154,9 +154,9 @@ def _field_changes(df: DataFrame, old_day: str, new_day: str, field: str, carrie
 
 def column_comment_changes(spark: SparkSession, source, day: str | None = None) -> DataFrame:
     """Columns whose comment changed from the calendar day before ``day``, for documentation review."""
-    snaps = open_snapshots(spark, source)
+    snaps = open_snapshots(spark, source).checked()
     day = resolve_day(snaps, day)
-    changed = _field_changes(snaps.checked().column, previous_day(day), day, "column_comment", ("table_gdid", "column_name"))
+    changed = _field_changes(snaps.column, previous_day(day), day, "column_comment", ("table_gdid", "column_name"))
     return changed.select("gdid", "table_gdid", "column_name",
                           F.col("column_comment_before").alias("comment_before"),
                           F.col("column_comment_after").alias("comment_after"))
@@ -164,9 +164,9 @@ def column_comment_changes(spark: SparkSession, source, day: str | None = None)
 
 def owner_transfers(spark: SparkSession, source, day: str | None = None) -> DataFrame:
     """Tables whose owner changed from the calendar day before ``day``."""
-    snaps = open_snapshots(spark, source)
+    snaps = open_snapshots(spark, source).checked()
     day = resolve_day(snaps, day)
-    return _field_changes(snaps.checked().table, previous_day(day), day, "owner_name", ("table_name",)).select(
+    return _field_changes(snaps.table, previous_day(day), day, "owner_name", ("table_name",)).select(
         "gdid", "table_name", "owner_name_before", "owner_name_after"
     )
 

@@ -53,9 +53,9 @@ def day_snapshots(spark: SparkSession, source, day: str | None = None,
     With ``loaded_by`` (a timestamp), only rows whose ``etl_time`` is at or
     before it are kept: the day as it stood at that moment.
     """
-    snaps = open_snapshots(spark, source)
-    day = resolve_day(snaps, day)
-    checked = snaps.checked().on_day(day)
+    checked = open_snapshots(spark, source).checked()
+    day = resolve_day(checked, day)
+    checked = checked.on_day(day)
     if loaded_by is not None:
         checked = checked.where(F.col("etl_time") <= wall_clock(loaded_by))
     return checked, day
@@ -78,6 +78,6 @@ def resource_detail_at_publish_time(spark: SparkSession, source, day: str | None
     Only rows loaded by midnight after the day plus ``delay_hours`` count, so
     this is what the daily job published on schedule, before late rows.
     """
-    snaps = open_snapshots(spark, source)
+    snaps = open_snapshots(spark, source).checked()
     day = resolve_day(snaps, day)
     return resource_detail(spark, snaps, day, loaded_by=publish_time(day, delay_hours))

@@ -18,7 +18,7 @@ from catalog_docs.functions.engine import HIVE, MYSQL
 from catalog_docs.functions.text import NULL_TEXT, text_of, trim_white_space
 from catalog_docs.operators.latest import representing_tables
 from catalog_docs.plans.detail import day_snapshots, resolve_day
-from catalog_docs.sources.snapshots import TABLE, open_snapshots, require_fields
+from catalog_docs.sources.snapshots import open_snapshots
 
 def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
     top = df.orderBy(*order).limit(k)
@@ -59,10 +59,10 @@ def top_tables_by_space(spark: SparkSession, source, k: int = 100, day: str | No
 
 def table_growth(spark: SparkSession, source, k: int = 50, day: str | None = None) -> DataFrame:
     """The ``k`` tables whose space grew most from the previous calendar day."""
-    snaps = open_snapshots(spark, source)
+    snaps = open_snapshots(spark, source).checked()
     day = resolve_day(snaps, day)
     before_day = previous_day(day)
-    tables = require_fields(snaps.table, TABLE).where(F.col("p_day").isin(before_day, day))
+    tables = snaps.table.where(F.col("p_day").isin(before_day, day))
     rep = representing_tables(tables).where(F.col("space").isNotNull())
     before = rep.where(F.col("p_day") == before_day).select("gdid", F.col("space").alias("space_before"))
     after = rep.where(F.col("p_day") == day).select("gdid", F.col("space").alias("space_after"))

@@ -172,3 +172,12 @@ def test_published_day_sizes_match_the_folders(spark, sf001, scratch):
         assert row.bytes == sum(os.path.getsize(f"{folder}/{f}") for f in parquet)
     empty_day = got["2024-03-09"]
     assert (empty_day.db_rows, empty_day.table_rows, empty_day.column_rows) == (0, 0, 0) and empty_day.files >= 1
+
+
+def test_missing_field_fails_before_the_default_day_is_looked_up(spark, sf001):
+    snaps = open_snapshots(spark, sf001)
+    broken = Snapshots(snaps.db, snaps.table.drop("table_cols"), snaps.column)
+    jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    with pytest.raises(MissingFieldError, match="table_cols"):
+        resource_detail(spark, broken)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup() == jobs_before
