@@ -181,3 +181,21 @@ def test_missing_field_fails_before_the_default_day_is_looked_up(spark, sf001):
     with pytest.raises(MissingFieldError, match="table_cols"):
         resource_detail(spark, broken)
     assert spark.sparkContext.statusTracker().getJobIdsForGroup() == jobs_before
+
+
+def test_a_table_read_before_a_rerun_sees_the_new_files(spark, sf001, scratch):
+    root = f"{scratch}/detail"
+    table = "detail_refresh_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(
+        f"CREATE TABLE {table} (gdid string, gdid_md5 string, resource_name string, resource_type string, "
+        f"category string, json_detail string, p_day string) USING parquet PARTITIONED BY (p_day) LOCATION '{root}'"
+    )
+    registry = publish.PartitionRegistry(spark, f"{scratch}/reg", table)
+    publish.publish_resource_detail(spark, sf001, "2024-03-01", root=root, registry=registry)
+    assert spark.table(table).count() > 0
+    empty = open_snapshots(spark, sf001)
+    empty = Snapshots(empty.db.limit(0), empty.table.limit(0), empty.column.limit(0))
+    publish.publish_resource_detail(spark, empty, "2024-03-01", root=root, registry=registry)
+    assert spark.table(table).count() == 0
+    spark.sql(f"DROP TABLE {table}")
