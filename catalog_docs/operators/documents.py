@@ -127,8 +127,12 @@ def document(df: DataFrame, kind: str) -> Column:
     return F.to_json(F.struct(data.alias("data")))
 
 
-def resource_envelope(df: DataFrame, kind: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Project resources of ``kind`` to the seven detail columns, plus any ``extra`` input columns."""
+def resource_envelope(df: DataFrame, kind: str, extra: tuple[str, ...] = (), day: str | None = None) -> DataFrame:
+    """Project resources of ``kind`` to the seven detail columns, plus any ``extra`` input columns.
+
+    With ``day``, ``p_day`` is that run day for every row; otherwise each
+    row keeps its own ``p_day``.
+    """
     return df.select(
         text_of(df, "gdid").alias("gdid"),
         text_of(df, "gdid_md5").alias("gdid_md5"),
@@ -136,27 +140,31 @@ def resource_envelope(df: DataFrame, kind: str, extra: tuple[str, ...] = ()) ->
         F.lit(kind).alias("resource_type"),
         text_of(df, "category").alias("category"),
         document(df, kind).alias("json_detail"),
-        F.col("p_day").cast("string").alias("p_day"),
-        *[df[c] for c in extra],
+        (F.lit(day) if day is not None else F.col("p_day").cast("string")).alias("p_day"),
+        *[F.col(c) for c in extra],
     )
 
 
 def stamp_run_day(df: DataFrame, day: str) -> DataFrame:
-    """Set ``p_day`` of every row to the run day, resolved once for scans, rows and output path."""
+    """Set ``p_day`` of every row to the run day, resolved once for scans, rows and output path.
+
+    The detail builders take the day directly (``resource_envelope(day=...)``),
+    which costs nothing; this is for other frames that need the stamp.
+    """
     return df.withColumn("p_day", F.lit(day))
 
 
-def db_documents(dbs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def db_documents(dbs: DataFrame, extra: tuple[str, ...] = (), day: str | None = None) -> DataFrame:
     """Detail rows of database snapshot rows, one per input row."""
-    return resource_envelope(dbs, "db", extra)
+    return resource_envelope(dbs, "db", extra, day)
 
 
-def column_documents(columns: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def column_documents(columns: DataFrame, extra: tuple[str, ...] = (), day: str | None = None) -> DataFrame:
     """Detail rows of column snapshot rows, one per input row, with or without a parent table."""
-    return resource_envelope(columns, "column", extra)
+    return resource_envelope(columns, "column", extra, day)
 
 
-def table_documents(tables_with_lists: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def table_documents(tables_with_lists: DataFrame, extra: tuple[str, ...] = (), day: str | None = None) -> DataFrame:
     """Detail rows of table rows that already carry ``columns`` and ``partitions`` JSON text."""
     with_space = tables_with_lists.withColumn("space_used", space_used_text(tables_with_lists))
-    return resource_envelope(with_space, "table", extra)
+    return resource_envelope(with_space, "table", extra, day)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_docs.functions.days import publish_time, validate_day, wall_clock
-from catalog_docs.operators.documents import column_documents, db_documents, stamp_run_day, table_documents
+from catalog_docs.operators.documents import column_documents, db_documents, table_documents
 from catalog_docs.operators.nesting import attach_columns, column_descriptors, lists_for_tables
 from catalog_docs.sources.snapshots import Snapshots, latest_day, open_snapshots
 
@@ -23,18 +23,19 @@ def union_resources(dbs: DataFrame, tables: DataFrame, columns: DataFrame) -> Da
     return dbs.unionByName(tables).unionByName(columns)
 
 
-def detail_rows(snaps: Snapshots, extra: tuple[str, ...] = ()) -> DataFrame:
+def detail_rows(snaps: Snapshots, extra: tuple[str, ...] = (), day: str | None = None) -> DataFrame:
     """Detail rows of already day-filtered, field-checked snapshots.
 
     Works for one day or many: tables and columns only meet on equal
     ``p_day``, so every row's document uses its own day's snapshots.
     ``extra`` input columns present in all three snapshots (such as
-    ``etl_time``) are carried after the seven detail columns.
+    ``etl_time``) are carried after the seven detail columns.  With ``day``
+    (snapshots of that one day), ``p_day`` is stamped with the run day.
     """
     descriptors = column_descriptors(snaps.column)
     lists = lists_for_tables(descriptors, snaps.table)
-    tables = table_documents(attach_columns(snaps.table, lists), extra)
-    return union_resources(db_documents(snaps.db, extra), tables, column_documents(snaps.column, extra))
+    tables = table_documents(attach_columns(snaps.table, lists), extra, day)
+    return union_resources(db_documents(snaps.db, extra, day), tables, column_documents(snaps.column, extra, day))
 
 
 def resolve_day(snaps: Snapshots, day: str | None) -> str:
@@ -68,7 +69,7 @@ def resource_detail(spark: SparkSession, source, day: str | None = None, loaded_
     ``loaded_by``, the day is rebuilt from the rows loaded by that time.
     """
     snaps, day = day_snapshots(spark, source, day, loaded_by)
-    return stamp_run_day(detail_rows(snaps), day)
+    return detail_rows(snaps, day=day)
 
 
 def resource_detail_at_publish_time(spark: SparkSession, source, day: str | None = None,
