@@ -208,11 +208,16 @@ def read_snapshot(spark: SparkSession, root: str, name: str, schema: T.StructTyp
 
 
 def open_snapshots(spark: SparkSession, source, with_registry: bool = False) -> Snapshots:
-    """Snapshots from a ``Snapshots`` object, a mapping of name to DataFrame, or a Parquet folder."""
+    """Snapshots from a ``Snapshots`` object, a Parquet folder, or a mapping of snapshot name to
+    DataFrame or catalog table name."""
     if isinstance(source, Snapshots):
         return source
     if isinstance(source, Mapping):
-        return Snapshots(source[DB], source[TABLE], source[COLUMN], source.get(REGISTRY))
+        def frame(name):
+            value = source.get(name)
+            return spark.table(value) if isinstance(value, str) else value
+
+        return Snapshots(frame(DB), frame(TABLE), frame(COLUMN), frame(REGISTRY))
     root = str(source)
     registry = read_snapshot(spark, root, REGISTRY) if with_registry else None
     return Snapshots(
@@ -230,8 +235,13 @@ def snapshot_days(snaps: Snapshots) -> DataFrame:
 
 
 def latest_day(snaps: Snapshots) -> str | None:
-    """The most recent snapshot day present in any snapshot, or ``None`` when all are empty."""
-    row = snapshot_days(snaps).agg(F.max("p_day").alias("d")).first()
+    """The most recent snapshot day present in any snapshot, or ``None`` when all are empty.
+
+    A partial ``max`` per task over the ``p_day`` column alone: one scalar
+    comes back, resolved once so every scan, row and path of a run agrees.
+    """
+    days = snaps.db.select("p_day").union(snaps.table.select("p_day")).union(snaps.column.select("p_day"))
+    row = days.agg(F.max("p_day").alias("d")).first()
     return row["d"] if row else None
 
 

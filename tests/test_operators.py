@@ -60,3 +60,12 @@ def test_repartitioned_inputs_give_the_same_rows(spark, data_root):
 def test_no_output_value_is_null(spark, data_root):
     df = resource_detail(spark, str(data_root / "odd"))
     assert df.where(" OR ".join(f"{c} IS NULL" for c in df.columns)).count() == 0
+
+
+def test_snapshots_from_catalog_table_names(spark, sf001):
+    names = {}
+    for name in ("meta_db", "meta_table", "meta_column"):
+        view = f"catalog_{name}"
+        spark.read.parquet(f"{sf001}/{name}.parquet").createOrReplaceTempView(view)
+        names[name] = view
+    assert rows_of(resource_detail(spark, names, "2024-03-02")) == rows_of(resource_detail(spark, sf001, "2024-03-02"))
