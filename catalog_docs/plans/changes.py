@@ -248,8 +248,8 @@ def resource_index_upsert(spark: SparkSession, source, index_root: str | None =
 def dedup_snapshots(spark: SparkSession, source, output_root: str | None = None) -> DataFrame:
     """Keep the latest-loaded row per resource and day, write clean snapshots, report what was dropped.
 
-    Each clean snapshot is written under ``output_root/<snapshot>`` partitioned
-    by ``p_day``.  Returns one row per (snapshot, gdid, p_day) with the kept
+    Each clean snapshot is written as a new folder ``output_root/<snapshot>``
+    partitioned by ``p_day``; an existing folder is never replaced.  Returns one row per (snapshot, gdid, p_day) with the kept
     ``etl_time`` and the number of other rows of that key.
     """
     snaps = open_snapshots(spark, source)
@@ -257,7 +257,7 @@ def dedup_snapshots(spark: SparkSession, source, output_root: str | None = None)
     parts = []
     for name, df in snaps.by_name().items():
         kept = latest_rows(df, keys=("gdid", "p_day"), count_as="_rows")
-        kept.select(*df.columns).write.mode("overwrite").partitionBy("p_day").parquet(f"{root}/{name}")
+        kept.select(*df.columns).write.mode("errorifexists").partitionBy("p_day").parquet(f"{root}/{name}")
         parts.append(kept.select(
             F.lit(name).alias("source"), "gdid", "p_day", "etl_time", (F.col("_rows") - 1).alias("dropped_rows")
         ))

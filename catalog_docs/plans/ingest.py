@@ -39,7 +39,8 @@ def ingest_snapshots(spark: SparkSession, source: str, output_root: str | None =
     """Write each raw export under ``source`` as a table partitioned by ``p_day``; summarise what was written.
 
     Fails naming the field, before writing anything, when an export lacks a
-    required field.  Returns one row per (snapshot, day): rows written,
+    required field.  The tables are new: a folder that already exists under
+    ``output_root`` is never replaced.  Returns one row per (snapshot, day): rows written,
     distinct ids and rows that repeat another row exactly.
     """
     raw = {name: spark.read.parquet(_export_path(source, name)) for name in SNAPSHOT_NAMES}
@@ -48,7 +49,7 @@ def ingest_snapshots(spark: SparkSession, source: str, output_root: str | None =
     root = (output_root or new_work_dir(spark, "catalog_tables")).rstrip("/")
     for name in SNAPSHOT_NAMES:
         typed = spark.read.schema(SCHEMAS[name]).parquet(_export_path(source, name))
-        typed.write.mode("overwrite").partitionBy("p_day").parquet(f"{root}/{name}")
+        typed.write.mode("errorifexists").partitionBy("p_day").parquet(f"{root}/{name}")
     parts = []
     for name in SNAPSHOT_NAMES:
         written = spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}")
