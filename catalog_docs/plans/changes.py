@@ -162,6 +162,16 @@ def column_comment_changes(spark: SparkSession, source, day: str | None = None)
                           F.col("column_comment_after").alias("comment_after"))
 
 
+def column_type_changes(spark: SparkSession, source, day: str | None = None) -> DataFrame:
+    """Columns whose declared type changed from the calendar day before ``day`` (schema drift)."""
+    snaps = open_snapshots(spark, source).checked()
+    day = resolve_day(snaps, day)
+    changed = _field_changes(snaps.column, previous_day(day), day, "column_type", ("table_gdid", "column_name"))
+    return changed.select("gdid", "table_gdid", "column_name",
+                          F.col("column_type_before").alias("type_before"),
+                          F.col("column_type_after").alias("type_after"))
+
+
 def owner_transfers(spark: SparkSession, source, day: str | None = None) -> DataFrame:
     """Tables whose owner changed from the calendar day before ``day``."""
     snaps = open_snapshots(spark, source).checked()

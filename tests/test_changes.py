@@ -17,6 +17,8 @@ WITH_SQL = {
     "resource_history": (changes.resource_history, ["source", "gdid", "valid_from", "valid_to", "version"]),
     "column_comment_changes": (changes.column_comment_changes,
                                ["gdid", "table_gdid", "column_name", "comment_before", "comment_after"]),
+    "column_type_changes": (changes.column_type_changes,
+                            ["gdid", "table_gdid", "column_name", "type_before", "type_after"]),
     "owner_transfers": (changes.owner_transfers, ["gdid", "table_name", "owner_name_before", "owner_name_after"]),
 }
 
