@@ -122,6 +122,24 @@ def ambiguous_database_names(spark: SparkSession, source, day: str | None = None
     return joined.select("db_name", "databases", "engines", F.coalesce("tables", F.lit(0).cast("bigint")).alias("tables"))
 
 
+def database_of_tables(spark: SparkSession, source, day: str | None = None) -> DataFrame:
+    """Each table of the day with the database ids carrying its ``db_name`` that day.
+
+    A table names its database only by text, so the link can be missing or
+    ambiguous.  ``resolution`` is ``unique`` (one id), ``ambiguous`` (several)
+    or ``unresolved`` (none, or a null name).  Names are matched exactly.
+    """
+    snaps, _ = day_snapshots(spark, source, day)
+    tables = snaps.table.select("gdid", "db_name").distinct()
+    dbs = snaps.db.where(F.col("db_name").isNotNull()).select("db_name", F.col("gdid").alias("database_id")).distinct()
+    linked = tables.join(dbs, "db_name", "left").groupBy("gdid", "db_name").agg(
+        F.sort_array(F.collect_set("database_id")).alias("database_ids")
+    )
+    n = F.size("database_ids")
+    resolution = F.when(n == 1, F.lit("unique")).when(n > 1, F.lit("ambiguous")).otherwise(F.lit("unresolved"))
+    return linked.select("gdid", "db_name", "database_ids", resolution.alias("resolution"))
+
+
 def column_position_ties(spark: SparkSession, source, day: str | None = None) -> DataFrame:
     """Positions shared by two or more different columns of the same table key."""
     snaps, _ = day_snapshots(spark, source, day)

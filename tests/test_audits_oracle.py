@@ -14,6 +14,7 @@ AUDITS = {
     "column_name_case_collisions": (audits.column_name_case_collisions, ["table_gdid", "folded_name", "spellings"]),
     "ambiguous_database_names": (audits.ambiguous_database_names, ["db_name", "databases", "engines", "tables"]),
     "column_position_ties": (audits.column_position_ties, ["table_key", "col_index", "columns", "names"]),
+    "database_of_tables": (audits.database_of_tables, ["gdid", "db_name", "database_ids", "resolution"]),
     "gdid_md5_check": (audits.gdid_md5_check, ["source", "gdid", "gdid_md5", "reason", "rows"]),
     "duplicate_resources": (audits.duplicate_resources, ["source", "p_day", "gdid", "rows", "versions"]),
     "engine_value_audit": (audits.engine_value_audit, ["source", "engine", "rows", "recognized"]),
