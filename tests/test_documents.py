@@ -177,3 +177,24 @@ def test_document_check_flags_bad_rows(spark):
             r["resource_name"] = "other"
     bad = spark.createDataFrame(broken, good.schema)
     assert {r.resource_type: r.bad_rows for r in check_detail_rows(bad).collect()} == {"db": 1, "table": 1, "column": 1}
+
+
+def test_database_of_tables_marks_each_resolution(spark):
+    from catalog_docs.plans.audits import database_of_tables
+
+    snaps = Snapshots(
+        spark.createDataFrame([db(gdid="d1", db_name="shop"), db(gdid="d2", db_name="shop"), db(gdid="d3", db_name="crm")],
+                              SCHEMAS[DB]),
+        spark.createDataFrame([table(gdid="t1", db_name="shop"), table(gdid="t2", db_name="crm"),
+                               table(gdid="t3", db_name="gone"), table(gdid="t4", db_name=None), table(gdid="t5", db_name="CRM")],
+                              SCHEMAS[TABLE]),
+        spark.createDataFrame([column()], SCHEMAS[COLUMN]),
+    )
+    got = {r.gdid: (r.database_ids, r.resolution) for r in database_of_tables(spark, snaps, DAY).collect()}
+    assert got == {
+        "t1": (["d1", "d2"], "ambiguous"),
+        "t2": (["d3"], "unique"),
+        "t3": ([], "unresolved"),
+        "t4": ([], "unresolved"),
+        "t5": ([], "unresolved"),
+    }
