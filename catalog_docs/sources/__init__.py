@@ -13,7 +13,11 @@ from catalog_docs.sources.snapshots import (
     latest_day,
     open_snapshots,
     require_fields,
+    scan_column_snapshot,
+    scan_db_snapshot,
+    scan_table_snapshot,
 )
+from catalog_docs.sources.streams import read_snapshot_streams
 
 __all__ = [
     "COLUMN",
@@ -27,5 +31,9 @@ __all__ = [
     "field_presence",
     "latest_day",
     "open_snapshots",
+    "read_snapshot_streams",
     "require_fields",
+    "scan_column_snapshot",
+    "scan_db_snapshot",
+    "scan_table_snapshot",
 ]
