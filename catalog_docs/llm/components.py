@@ -1,0 +1,56 @@
+"""Connected components of a large graph by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .staging import staged
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("least"))
+    return (
+        both.where("b > a").join(least, "a")
+        .select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    moved = edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.union(least).distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map each linked node to the smallest node it can reach.
+
+    ``links`` has two columns of one type, in any order and with repeats.
+    Returns ``node`` and ``root`` for every node that has a link to another
+    one, roots included.  Only counts and one checksum reach the driver.
+    Every contraction is written to the shared folder, and the number of
+    contractions grows with the logarithm of the longest path.
+    """
+    first, second = links.columns
+    edges = staged(
+        links.where(F.col(first) != F.col(second))
+        .select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
+        .distinct(),
+        "links",
+    )
+    state = _state(edges)
+    while state[0]:
+        edges = staged(_small_star(_large_star(edges)), "links")
+        before, state = state, _state(edges)
+        if state == before:
+            break
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)

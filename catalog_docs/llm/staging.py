@@ -1,0 +1,18 @@
+"""Cut long plans by writing a table to the shared folder and reading it back."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from catalog_docs.workspace import new_work_dir
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder, and read again.
+
+    Every executor can read the files, so a lost executor costs no more than
+    the task it ran.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
