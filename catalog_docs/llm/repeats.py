@@ -374,8 +374,11 @@ def _kept(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 _REMOVAL = "kept binary, n_removed long, n_spans long"
 
 
-def removal(text: Column | str, ranges: Column | str) -> Column:
-    """Struct of the bytes that stay, the number of bytes removed and the number of maximal spans."""
+def removal(text: Column | str, ranges: Column | str, whole_characters: bool = False) -> Column:
+    """Struct of the bytes that stay, the number of bytes removed and the number of maximal spans.
+
+    With ``whole_characters``, what is left of a character that was cut goes as well.
+    """
 
     @F.pandas_udf(_REMOVAL)
     def remove(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -383,13 +386,16 @@ def removal(text: Column | str, ranges: Column | str) -> Column:
         for text, ranges in zip(texts, found):
             text = text or b""
             spans = merged_ranges(ranges) if ranges is not None else []
-            rows.append((_kept(text, spans), sum(b - a for a, b in spans), len(spans)))
+            kept = _kept(text, spans)
+            if whole_characters:
+                kept = kept.decode("utf-8", "ignore").encode("utf-8")
+            rows.append((kept, sum(b - a for a, b in spans), len(spans)))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
     return remove(text, ranges)
 
 
-def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """Every row of ``documents``, with ``removed``: what stays of its text and what goes.
 
     ``removed`` is null for texts without repeated passages.  Repeated rows
@@ -398,11 +404,23 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     found = repeated_passages(documents, length).withColumnsRenamed({"ranges": "_ranges"})
     marked = _joined(documents.withColumn("text_hash", F.xxhash64("text")), found, "left").drop("text_hash")
     raw = F.col("text").cast("binary")
-    clean = marked.where("_ranges is null").drop("_ranges").withColumn("removed", F.lit(None).cast(f"struct<kept:binary,n_removed:bigint,n_spans:bigint>"))
-    cut = marked.where("_ranges is not null").withColumn("removed", removal(raw, F.col("_ranges"))).drop("_ranges")
+    clean = marked.where("_ranges is null").drop("_ranges").withColumn("removed", F.lit(None).cast("struct<kept:binary,n_removed:bigint,n_spans:bigint>"))
+    cut = marked.where("_ranges is not null").withColumn("removed", removal(raw, F.col("_ranges"), whole_characters)).drop("_ranges")
     return clean.union(cut)
 
 
+def with_unique_text(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``documents`` with repeated passages taken out of ``text``; ``n_chars`` follows if there is one.
+
+    No row goes, even if nothing of its text is left.
+    """
+    rows = documents.select("doc_id", "text", F.struct(*documents.columns).alias("_row"))
+    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.col("removed.kept").cast("string"))
+    left = without_repeats(rows, length, whole_characters=True).select("_row", text.alias("_text"))
+    changed = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
+    return left.select(*[changed.get(c, F.col(f"_row.`{c}`")).alias(c) for c in documents.columns])
+
+
 def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many bytes repeat elsewhere, in how many spans, and a digest of what stays."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
