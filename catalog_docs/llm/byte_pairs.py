@@ -1,176 +1,139 @@
-"""Byte-level byte-pair encoding and decoding with Spark's own array functions.
+"""Byte-level byte-pair encoding and decoding.
 
 A tokenizer is a table of ranked byte strings.  Text is cut by its split
 pattern, and in each piece the neighbours whose joined bytes have the lowest
-rank are merged until no joined pair has a rank.  The merges are a fold over
-the bytes of a word.  Words repeat, so the most frequent ones of the corpus are
-folded once and looked up; all other words are folded where they occur, which
-gives the same ids.
-
-Spark looks up a key of a map by scanning it.  The tables are therefore arrays
-of small maps, found by a hash of the key.
+rank are merged until no joined pair has a rank.  Words repeat, so the merges are
+folded once over each distinct word that a task meets, and looked up after that.
+Decoding concatenates the bytes that the ids stand for.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
+import heapq
 import os
-import uuid
+from collections.abc import Iterator
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .staging import staged
-
-#: Split pattern of the rank files, with Unicode classes throughout.
-PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Most words that are folded in advance; the table is sent to every task.
-FREQUENT_WORDS = 200_000
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-
-# Bytes are handled as characters 0 to 255, so these two never occur in them.
-_OPEN, _CLOSE = "Ā", "ā"
-
-
-def read_ranks(spark: SparkSession, path: str) -> DataFrame:
-    """The rank file at ``path`` (base64 bytes, a space, the rank) as ``token`` and ``rank``."""
-    with open(path, "rb") as lines:
-        rows = [(base64.b64decode(token).decode("latin-1"), int(rank)) for token, rank in map(bytes.split, lines)]
-    return staged(spark.createDataFrame(rows, "token string, rank int"), "ranks")
-
-
-def constant(row: DataFrame) -> Column:
-    """The only value of ``row`` as a session variable, which plans treat as a literal."""
-    name, view = (f"{kind}_{uuid.uuid4().hex}" for kind in ("constant", "row"))
-    (column,) = row.columns
-    spark = row.sparkSession
-    row.createOrReplaceTempView(view)
-    spark.sql(f"DECLARE VARIABLE {name} {row.schema[0].dataType.simpleString()}")
-    spark.sql(f"SET VARIABLE {name} = (SELECT `{column}` FROM {view})")
-    spark.catalog.dropTempView(view)
-    return F.expr(f"session.{name}")
-
-
-def _with(value: Column, body) -> Column:
-    """``body(value)``, with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-class LookupTable:
-    """A bounded table of key and value that expressions can look up by hash."""
-
-    def __init__(self, rows: DataFrame, key: str, value: str, slots: int):
-        self.slots = slots
-        entries = rows.select(self._slot(F.col(key)).alias("slot"), F.struct(F.col(key), F.col(value)).alias("entry"))
-        maps = entries.groupBy("slot").agg(F.map_from_entries(F.collect_list("entry")).alias("found"))
-        filled = rows.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot")).join(maps, "slot", "left")
-        by_slot = lambda a, b: a["slot"] - b["slot"]
-        self.table = constant(filled.agg(F.transform(
-            F.array_sort(F.collect_list(F.struct("slot", "found")), by_slot), lambda x: x["found"]).alias("table")))
-
-    def _slot(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.slots)).cast("int")
-
-    def __getitem__(self, key: Column) -> Column:
-        return F.get(self.table, self._slot(key))[key]
-
-
-def merged(word: Column, ranks: LookupTable) -> Column:
-    """Array of the tokens of a word, both given as one character for each byte.
-
-    All places of the lowest pair are merged in one step, from the left.
-    """
-    bounds = _CLOSE + _OPEN
-    start = F.concat(F.lit(_OPEN), F.array_join(F.split(word, ""), bounds), F.lit(_CLOSE))
-    tokens = lambda state: F.split(F.substring(state, F.lit(2), F.length(state) - 2), bounds)
-
-    def merge(state: Column) -> Column:
-        def lowest(parts: Column) -> Column:
-            pairs = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.struct(
-                ranks[F.concat(F.get(parts, i - 1), F.get(parts, i))].alias("rank"),
-                F.get(parts, i - 1).alias("left"), F.get(parts, i).alias("right")))
-            return F.array_min(F.filter(pairs, lambda p: p["rank"].isNotNull()))
-
-        def join(pair: Column) -> Column:
-            old = F.concat(F.lit(_OPEN), pair["left"], F.lit(bounds), pair["right"], F.lit(_CLOSE))
-            new = F.concat(F.lit(_OPEN), pair["left"], pair["right"], F.lit(_CLOSE))
-            return F.when(pair.isNull(), F.struct(state["text"].alias("text"), F.lit(True).alias("done"))).otherwise(
-                F.struct(F.replace(state["text"], old, new).alias("text"), F.lit(False).alias("done")))
-
-        parts = tokens(state["text"])
-        return F.when(state["done"] | ~F.contains(state["text"], F.lit(bounds)), state).otherwise(
-            _with(_with(parts, lowest), join))
-
-    steps = F.sequence(F.lit(1), F.length(word))
-    folded = F.aggregate(steps, F.struct(start.alias("text"), F.lit(False).alias("done")), lambda s, _: merge(s), lambda s: s["text"])
-    return _with(folded, tokens)
-
-
-def byte_characters(text: Column) -> Column:
-    """One character (0 to 255) for each byte of ``text`` in UTF-8."""
-    return F.decode(text.cast("binary"), "ISO-8859-1")
-
-
-class BytePairs:
-    """Encode and decode columns with a rank table."""
-
-    def __init__(self, ranks: DataFrame):
-        self.ranks = LookupTable(ranks, "token", "rank", 1 << 16)
-        table = lambda value: constant(ranks.agg(F.transform(
-            F.array_sort(F.collect_list(F.struct("rank", value.alias("value")))), lambda x: x["value"]).alias("table")))
-        self.token_bytes = table(F.encode("token", "ISO-8859-1").cast("string"))
-        little_endian = F.reverse(F.split(F.lpad(F.hex("rank"), 8, "0"), "(?<=\\G..)"))
-        self.id_bytes = table(F.unhex(F.array_join(little_endian, "")).cast("string"))
-
-    def word_ids(self, word: Column) -> Column:
-        """Ids of one piece of text."""
-        return _with(byte_characters(word), lambda raw: F.transform(merged(raw, self.ranks), lambda t: self.ranks[t]))
-
-    def frequent(self, pieces: DataFrame, most: int = FREQUENT_WORDS) -> LookupTable:
-        """Ids of the ``most`` frequent values of the only column of ``pieces``."""
-        (name,) = pieces.columns
-        counts = pieces.groupBy(F.col(name).alias("word")).count().orderBy(F.desc("count"), "word").limit(most)
-        known = staged(counts.repartition("word").select("word", self.word_ids(F.col("word")).alias("ids")), "words")
-        return LookupTable(known, "word", "ids", 1 << 17)
-
-    def encode(self, pieces: Column, frequent: LookupTable) -> Column:
-        """Array of the ids of an array of pieces."""
-        return F.flatten(F.transform(pieces, lambda w: F.coalesce(frequent[w], self.word_ids(w))))
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that ``ids`` stand for."""
-        return F.array_join(F.transform(ids, lambda i: F.get(self.token_bytes, i)), "").cast("binary")
-
-    def packed(self, ids: Column) -> Column:
-        """``ids`` as little-endian unsigned 32-bit integers."""
-        return F.array_join(F.transform(ids, lambda i: F.get(self.id_bytes, i)), "").cast("binary")
-
-
-def with_token_ids(documents: DataFrame, rank_path: str) -> tuple[DataFrame, BytePairs]:
-    """``documents`` with ``token_ids``, and the tokenizer that made them.
-
-    A null or empty text has no ids.  Special tokens are ordinary text.
-    """
-    pairs = BytePairs(read_ranks(documents.sparkSession, rank_path))
-    pieces = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PATTERN), F.lit(0))
-    frequent = pairs.frequent(documents.select(F.explode(pieces).alias("piece")))
-    cut = documents.withColumn("_pieces", pieces)
-    return cut.withColumn("token_ids", pairs.encode(F.col("_pieces"), frequent)).drop("_pieces"), pairs
+#: Distinct words that a task remembers; beyond that it starts afresh.
+REMEMBERED_WORDS = 500_000
+#: Bytes from which a word's next pair is found with a heap.
+LONG_WORD = 100
+#: Characters of a text whose pieces are held as a list.
+LISTED_CHARACTERS = 1 << 20
+
+
+def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of the tokens of a word: the lowest pair is merged first, of equal pairs the leftmost."""
+    if word in ranks:
+        return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return _merged_by_heap(word, ranks)
+    none, rank = 1 << 32, ranks.get
+    parts = [word[i : i + 1] for i in range(len(word))]
+    pairs = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+    while pairs and (least := min(pairs)) < none:
+        i = pairs.index(least)
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        del pairs[i]
+        if i < len(pairs):
+            pairs[i] = rank(parts[i] + parts[i + 1], none)
+        if i:
+            pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
+    return [ranks[p] for p in parts]
+
+
+def _merged_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same for long words, in a time that grows little faster than their length."""
+    parts: list[bytes | None] = [word[i : i + 1] for i in range(len(word))]
+    after = list(range(1, len(word) + 1))
+    before = list(range(-1, len(word) - 1))
+    pairs = [(ranks[a + b], i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]
+    heapq.heapify(pairs)
+    while pairs:
+        _, i, left, right = heapq.heappop(pairs)
+        j = after[i]
+        if parts[i] != left or j >= len(parts) or parts[j] != right:
+            continue
+        parts[i], parts[j] = left + right, None
+        after[i] = after[j]
+        if after[i] < len(parts):
+            before[after[i]] = i
+        for a in (before[i], i):
+            if a >= 0 and (b := after[a]) < len(parts) and parts[a] + parts[b] in ranks:
+                heapq.heappush(pairs, (ranks[parts[a] + parts[b]], a, parts[a], parts[b]))
+    return [ranks[p] for p in parts if p is not None]
+
+
+class BytePairs(dict):
+    """Encode and decode texts; as a dictionary, it maps words to their packed ids."""
+
+    def __init__(self, rank_file: bytes):
+        super().__init__()
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
+        self.pattern = regex.compile(PATTERN)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        ids = np.array(merged(word.encode("utf-8", "replace"), self.ranks), dtype="<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def _pieces(self, text: str) -> Iterator[str] | list[str]:
+        if len(text) <= LISTED_CHARACTERS:
+            return self.pattern.findall(text)
+        return (found[0] for found in self.pattern.finditer(text))
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers; none for a null or an empty text."""
+        return b"".join(map(self.__getitem__, self._pieces(text or "")))
+
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that packed ids stand for."""
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+
+@lru_cache(maxsize=2)
+def _tokenizer(rank_file: bytes) -> BytePairs:
+    return BytePairs(rank_file)
 
 
 def encoded_and_decoded(documents: DataFrame, rank_path: str) -> DataFrame:
-    """Per document: the number of tokens, and digests of its ids and of the bytes they decode to."""
-    encoded, pairs = with_token_ids(documents.select("doc_id", "text"), rank_path)
-    ids = F.col("token_ids")
-    return encoded.select(
+    """Per document: the number of tokens, digests of its ids and of the bytes they decode to, and the ids."""
+    spark = documents.sparkSession
+    with open(rank_path, "rb") as file:
+        rank_file = spark.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf("token_ids binary, decoded_sha256 string")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
+        tokenizer = _tokenizer(rank_file.value)
+        ids = [tokenizer.encode(text) for text in texts]
+        return pd.DataFrame({"token_ids": ids, "decoded_sha256": [hashlib.sha256(tokenizer.decode(x)).hexdigest() for x in ids]})
+
+    found = documents.select("doc_id", round_trip("text").alias("found"))
+    return found.select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(pairs.packed(ids), 256).alias("ids_sha256"),
-        F.sha2(pairs.decode(ids), 256).alias("decoded_sha256"),
+        (F.octet_length("found.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.token_ids", 256).alias("ids_sha256"),
+        "found.decoded_sha256",
+        "found.token_ids",
     )
 
 
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document with the multilingual ranks in ``tokenizer_dir`` (by default $TOKENIZER_DIR)."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return encoded_and_decoded(spark.read.parquet(f"{sf_dir}/documents.parquet"), f"{folder}/{RANK_FILE}")
+    return encoded_and_decoded(spark.read.parquet(f"{sf_dir}/documents.parquet"), f"{folder}/{RANK_FILE}").drop("token_ids")
