@@ -403,10 +403,10 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, whole_characters
     """
     found = repeated_passages(documents, length).withColumnsRenamed({"ranges": "_ranges"})
     marked = _joined(documents.withColumn("text_hash", F.xxhash64("text")), found, "left").drop("text_hash")
-    raw = F.col("text").cast("binary")
-    clean = marked.where("_ranges is null").drop("_ranges").withColumn("removed", F.lit(None).cast("struct<kept:binary,n_removed:bigint,n_spans:bigint>"))
-    cut = marked.where("_ranges is not null").withColumn("removed", removal(raw, F.col("_ranges"), whole_characters)).drop("_ranges")
-    return clean.union(cut)
+    # Texts without repeats are not sent to Python.
+    text = F.when(F.col("_ranges").isNotNull(), F.col("text").cast("binary"))
+    removed = F.when(F.col("_ranges").isNotNull(), removal(text, F.col("_ranges"), whole_characters))
+    return marked.withColumn("removed", removed).drop("_ranges")
 
 
 def with_unique_text(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -414,11 +414,12 @@ def with_unique_text(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     No row goes, even if nothing of its text is left.
     """
-    rows = documents.select("doc_id", "text", F.struct(*documents.columns).alias("_row"))
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in documents.columns if c != "text"])
+    rows = documents.select("doc_id", "text", others.alias("_row"))
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.col("removed.kept").cast("string"))
     left = without_repeats(rows, length, whole_characters=True).select("_row", text.alias("_text"))
     changed = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
-    return left.select(*[changed.get(c, F.col(f"_row.`{c}`")).alias(c) for c in documents.columns])
+    return left.select(*[(changed[c] if c in changed else F.col(f"_row.`{c}`")).alias(c) for c in documents.columns])
 
 
 def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
