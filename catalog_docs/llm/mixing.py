@@ -29,7 +29,7 @@ PERIOD = 1000
 #: Without given targets, a source weighs its bytes to this power, which lifts small sources.
 SMOOTHING = 0.7
 #: Documents of a source are summed up in cells of about this many rows.
-CELL_ROWS = 20_000
+CELL_ROWS = 2_000
 
 
 def whole_parts(weights: dict, period: int = PERIOD) -> dict:
