@@ -59,7 +59,10 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if getattr(args, "day", None):
         validate_day(args.day)
-    spark = SparkSession.builder.appName(f"catalog_docs {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"catalog_docs {args.job}")
+    if args.catalog_table or not args.source:
+        builder = builder.enableHiveSupport()
+    spark = builder.getOrCreate()
     source = _source(spark, args)
     registry = publish.PartitionRegistry(spark, args.registry or f"{args.root.rstrip('/')}/_partitions", args.catalog_table)
     if args.job == "publish":

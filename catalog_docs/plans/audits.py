@@ -40,11 +40,12 @@ def _table_keys(tables: DataFrame) -> DataFrame:
 def orphan_columns(spark: SparkSession, source, day: str | None = None) -> DataFrame:
     """Table keys carried by column rows of the day that match no table row of the day."""
     snaps, _ = day_snapshots(spark, source, day)
-    orphans = _column_keys(snaps.column).join(_table_keys(snaps.table), "table_key", "left_anti")
-    return orphans.groupBy("table_key").agg(
+    # Counting first keeps the rows of one key, such as the missing one, out of the join.
+    counts = _column_keys(snaps.column).groupBy("table_key").agg(
         F.count(F.lit(1)).alias("column_rows"),
         F.count_distinct("gdid").alias("distinct_columns"),
     )
+    return counts.join(_table_keys(snaps.table), "table_key", "left_anti")
 
 
 def tables_without_columns(spark: SparkSession, source, day: str | None = None) -> DataFrame:
@@ -268,7 +269,7 @@ def _expected_schema(kind: str) -> str:
     return f"OBJECT<data: OBJECT<{body}>>"
 
 
-_LIST_SCHEMA = "ARRAY<OBJECT<" + ", ".join(f"{k}: STRING" for k in sorted(("col_index", "name", "data_type", "description"))) + ">>"
+_ENTRY_SCHEMA = "OBJECT<" + ", ".join(f"{k}: STRING" for k in sorted(("col_index", "name", "data_type", "description"))) + ">"
 
 
 def check_detail_rows(detail: DataFrame) -> DataFrame:
@@ -290,8 +291,9 @@ def check_detail_rows(detail: DataFrame) -> DataFrame:
     name_ok = F.try_variant_get(doc, "$.data.name", "string") == F.col("resource_name")
 
     def list_ok(key: str):
-        inner = F.try_parse_json(F.try_variant_get(doc, f"$.data.{key}", "string"))
-        return F.schema_of_variant(inner).isin(_LIST_SCHEMA, "ARRAY<VOID>")
+        # Each entry has to match by itself: the schema of a whole list merges those of its entries.
+        entries = F.from_json(F.try_variant_get(doc, f"$.data.{key}", "string"), "array<variant>")
+        return F.forall(entries, lambda x: F.coalesce(F.schema_of_variant(x) == _ENTRY_SCHEMA, F.lit(False)))
 
     lists_ok = F.when(F.col("resource_type") == "table", list_ok("columns") & list_ok("partitions")).otherwise(F.lit(True))
     any_null = F.lit(False)

@@ -210,25 +210,23 @@ def merge_days(index: DataFrame, detail: DataFrame) -> DataFrame:
 class ResourceIndex:
     """A persistent current-state index of detail documents, one row per resource.
 
-    Each merge writes a new version folder under ``root`` and then records it
-    in ``root/_current``; a stopped merge leaves the previous version current,
-    and rerunning it writes the same version again.  Reading the previous
-    version from its folder keeps every merge's lineage one step long.
+    Each merge writes a new version folder under ``root``.  The newest folder
+    that Spark has marked as complete is current, so a stopped merge changes
+    nothing and the next one replaces what it left behind.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointer(self) -> int:
-        try:
-            row = self.spark.read.parquet(f"{self.root}/_current").first()
-        except Exception:
-            return 0
-        return int(row["version"]) if row else 0
+    def _version(self) -> int:
+        """The newest complete version; 0 only if there is none."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found), default=0)
 
     def current(self) -> DataFrame:
-        version = self._pointer()
+        version = self._version()
         if version == 0:
             schema = ", ".join(f"{c} string" for c in INDEX_COLUMNS)
             return self.spark.createDataFrame([], schema)
@@ -236,12 +234,8 @@ class ResourceIndex:
 
     def apply(self, detail: DataFrame) -> None:
         """Merge detail rows of any number of days and make the result current."""
-        version = self._pointer() + 1
-        merged = merge_days(self.current(), detail)
-        merged.write.mode("overwrite").parquet(f"{self.root}/version={version}")
-        self.spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/_current"
-        )
+        version = self._version() + 1
+        merge_days(self.current(), detail).write.mode("overwrite").parquet(f"{self.root}/version={version}")
 
 
 def resource_index_upsert(spark: SparkSession, source, index_root: str | None = None,

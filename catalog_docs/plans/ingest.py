@@ -16,6 +16,7 @@ from catalog_docs.sources.snapshots import (
     SNAPSHOT_NAMES,
     field_presence,
     open_snapshots,
+    require_engine_fields,
     require_fields,
 )
 from catalog_docs.workspace import new_work_dir
@@ -46,6 +47,7 @@ def ingest_snapshots(spark: SparkSession, source: str, output_root: str | None =
     raw = {name: spark.read.parquet(_export_path(source, name)) for name in SNAPSHOT_NAMES}
     for name, df in raw.items():
         require_fields(df, name)
+        require_engine_fields(df, name)
     root = (output_root or new_work_dir(spark, "catalog_tables")).rstrip("/")
     for name in SNAPSHOT_NAMES:
         typed = spark.read.schema(SCHEMAS[name]).parquet(_export_path(source, name))

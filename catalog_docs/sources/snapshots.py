@@ -46,7 +46,7 @@ REQUIRED_FIELDS: dict[str, tuple[str, ...]] = {
 
 # Position fields are read only by rows of their own engine, so a snapshot of
 # one engine may lack the other engine's field.
-ENGINE_ONLY_FIELDS: dict[str, tuple[str, ...]] = {COLUMN: ("column_index", "ordinal_position")}
+ENGINE_ONLY_FIELDS: dict[str, dict[str, str]] = {COLUMN: {"column_index": "hive", "ordinal_position": "mysql"}}
 
 # Declared types of the snapshot exports.
 SCHEMAS: dict[str, T.StructType] = {
@@ -155,6 +155,16 @@ def require_fields(df: DataFrame, source: str, fields: Iterable[str] | None = No
     return df.select(cols)
 
 
+def require_engine_fields(df: DataFrame, source: str) -> None:
+    """Fail if ``df`` lacks a field that one engine needs and has rows of that engine.
+
+    Rows are read only where such a field is absent.
+    """
+    for name, engine in ENGINE_ONLY_FIELDS.get(source, {}).items():
+        if _resolve(df, name, _case_sensitive(df.sparkSession)) is None and not df.where(F.col("db_engine") == engine).isEmpty():
+            raise MissingFieldError(f"{source} lacks field {name}, which its {engine} rows need")
+
+
 def day_filter(day: str | None = None, first: str | None = None, last: str | None = None) -> Column:
     """Predicate on ``p_day`` for one day or an inclusive day range."""
     if day is not None:
