@@ -1,14 +1,16 @@
 """Command line for the scheduled jobs.
 
-    spark-submit --py-files catalog_docs.zip -m catalog_docs publish --source /data/catalog --root /warehouse/detail
+    spark-submit --py-files catalog_docs.zip submit_job.py publish --source /data/catalog --root /warehouse/detail
     python -m catalog_docs backfill --source /data/catalog --root /warehouse/detail --first 2024-03-01
     python -m catalog_docs republish-late --source /data/catalog --root /warehouse/detail --delay-hours 6
 
 ``--source`` is a folder of Parquet snapshots; ``--db-table``,
 ``--table-table`` and ``--column-table`` read catalog tables instead.  The
 publish day defaults to today in the session time zone.  ``--registry``
-defaults to ``<root>/_partitions``; ``--catalog-table`` also registers each
-day in that (existing) table.
+defaults to ``<root>/_partitions`` and starts with the partitions in
+``--known-partitions`` (by default the source folder's own list, if it has
+one), so that days registered earlier keep their locations.
+``--catalog-table`` also registers each day in that (existing) table.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--column-table")
         job.add_argument("--root", required=True, help="output root of the detail table")
         job.add_argument("--registry", help="partition registry folder (default: <root>/_partitions)")
+        job.add_argument("--known-partitions", help="Parquet list of partitions registered earlier")
         job.add_argument("--catalog-table", help="existing catalog table to register partitions in")
         if name == "publish":
             job.add_argument("--day", help="run day yyyy-MM-dd (default: today in the session time zone)")
@@ -52,6 +55,21 @@ def _source(spark: SparkSession, args):
     raise SystemExit("give --source, or all of --db-table, --table-table and --column-table")
 
 
+def _registry(spark: SparkSession, args):
+    from catalog_docs.plans.publish import PartitionRegistry
+    from catalog_docs.sources.snapshots import REGISTRY
+    from catalog_docs.workspace import path_exists
+
+    path = args.registry or f"{args.root.rstrip('/')}/_partitions"
+    known = args.known_partitions
+    if known is None and args.source:
+        listed = f"{args.source.rstrip('/')}/{REGISTRY}.parquet"
+        known = listed if path_exists(spark, listed) else None
+    if known is None:
+        return PartitionRegistry(spark, path, args.catalog_table)
+    return PartitionRegistry.seeded(spark, path, spark.read.parquet(known), args.catalog_table)
+
+
 def main(argv: list[str] | None = None) -> int:
     from catalog_docs.functions.days import today, validate_day
     from catalog_docs.plans import publish
@@ -64,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.enableHiveSupport()
     spark = builder.getOrCreate()
     source = _source(spark, args)
-    registry = publish.PartitionRegistry(spark, args.registry or f"{args.root.rstrip('/')}/_partitions", args.catalog_table)
+    registry = _registry(spark, args)
     if args.job == "publish":
         day = args.day or today(spark)
         rows = publish.publish_resource_detail(spark, source, day, root=args.root, registry=registry)

@@ -31,7 +31,10 @@ def latest_rows(df: DataFrame, keys: Sequence[str] = ("p_day", "gdid"), order: s
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others], *([count_as] if count_as else []))
 
 
-def representing_tables(tables: DataFrame) -> DataFrame:
-    """The latest row of each table and day, with its typed ``space`` (null when unknown or negative)."""
-    rep = latest_rows(tables)
+def representing_tables(tables: DataFrame, *fields: str) -> DataFrame:
+    """``fields`` of the latest row of each table and day, with its typed ``space`` (null when unknown or negative).
+
+    Other fields, such as long comments, are neither read nor shuffled.
+    """
+    rep = latest_rows(tables.select("p_day", "gdid", "etl_time", "db_engine", "total_size", "data_length", *fields))
     return rep.withColumn("space", sized_space(rep["db_engine"], rep["total_size"], rep["data_length"]))

@@ -6,9 +6,11 @@ matches a table whose ``gdid`` is the text ``NULL``.
 
 Lists are ordered deterministically: entries whose position is an integer
 come first by that integer, then the rest; ties fall back to the position,
-name, type and description as text.  One aggregation builds the sorted entry
-list of a table key, and the partition list is a filter over it, so both
-lists come from a single shuffle.
+name, type and description as text.
+
+The widest tables grow with the catalog, so their lists are not sorted in one
+piece: the entries of each range of positions become JSON text on their own,
+and a table's list joins these texts in order.
 """
 
 from __future__ import annotations
@@ -16,12 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_docs.functions.text import text_of
+from catalog_docs.functions.text import NULL_TEXT, text_of
 from catalog_docs.operators.fields import position_text
 
 # Fields of one entry of a table's column list, in document order.
 DESCRIPTOR_FIELDS = ("col_index", "name", "data_type", "description")
 
+#: Neighbouring positions of a table whose entries are sorted together.
+RANGE_POSITIONS = 1024
+
 
 def column_descriptors(columns: DataFrame) -> DataFrame:
     """Each column row as ``p_day``, table key, four-field descriptor and partition flag.
@@ -52,6 +57,17 @@ def _entry(d: DataFrame) -> Column:
     )
 
 
+def _range(d: DataFrame) -> Column:
+    # Ranges compare as the entries in them do, field by field.
+    pos = F.expr("try_cast(col_index AS BIGINT)")
+    return F.struct(
+        pos.isNull().alias("pos_missing"),
+        F.floor(pos / F.lit(RANGE_POSITIONS)).alias("pos"),
+        F.when(pos.isNull(), d["col_index"]).alias("col_index"),
+        F.when(pos.isNull(), F.substring(d["name"], 1, 2)).alias("name"),
+    )
+
+
 def _descriptor(x: Column) -> Column:
     return F.struct(*[x[c].alias(c) for c in DESCRIPTOR_FIELDS])
 
@@ -85,31 +101,53 @@ def collect_table_columns(descriptors: DataFrame) -> DataFrame:
 
 def collect_partition_columns(descriptors: DataFrame) -> DataFrame:
     """The partition-column descriptors of each table key (possibly empty), with its length."""
-    grouped = sorted_entries(descriptors)
-    parts = partitions_of(grouped["entries"])
-    return grouped.select("p_day", "table_key", parts.alias("partitions"), F.size(parts).cast("bigint").alias("n_partitions"))
+    flagged = F.when(descriptors["is_partition"], _entry(descriptors))
+    grouped = descriptors.groupBy("p_day", "table_key").agg(F.sort_array(F.collect_list(flagged)).alias("entries"))
+    return grouped.select(
+        "p_day", "table_key",
+        columns_of(grouped["entries"]).alias("partitions"),
+        F.size("entries").cast("bigint").alias("n_partitions"),
+    )
+
+
+def _inner_json(entries: Column) -> Column:
+    text = F.to_json(entries)
+    return F.substr(text, F.lit(2), F.length(text) - 2)
 
 
-def column_lists_json(entries: DataFrame) -> DataFrame:
+def _joined_json(pieces: Column) -> Column:
+    return F.concat(F.lit("["), F.array_join(F.filter(pieces, lambda x: x != ""), ","), F.lit("]"))
+
+
+def column_lists_json(descriptors: DataFrame) -> DataFrame:
     """Both lists of each table key as JSON array text, as embedded in table documents."""
-    return entries.select(
+    ranges = descriptors.groupBy("p_day", "table_key", _range(descriptors).alias("range")).agg(
+        F.sort_array(F.collect_list(_entry(descriptors))).alias("entries")
+    )
+    pieces = ranges.select("p_day", "table_key", F.struct(
+        "range",
+        _inner_json(columns_of(F.col("entries"))).alias("columns"),
+        _inner_json(partitions_of(F.col("entries"))).alias("partitions"),
+    ).alias("piece"))
+    lists = pieces.groupBy("p_day", "table_key").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+    return lists.select(
         "p_day", "table_key",
-        F.to_json(columns_of(entries["entries"])).alias("columns_json"),
-        F.to_json(partitions_of(entries["entries"])).alias("partitions_json"),
+        _joined_json(F.col("pieces.columns")).alias("columns_json"),
+        _joined_json(F.col("pieces.partitions")).alias("partitions_json"),
     )
 
 
 def lists_for_tables(descriptors: DataFrame, tables: DataFrame) -> DataFrame:
-    """``column_lists_json`` restricted to the keys some table row carries.
+    """``column_lists_json`` for the tables of each day.
 
-    Column rows that point at no table of their day (orphans, and the single
-    ``NULL`` group of rows without a table key) are dropped by a semi join
-    before the aggregation, so they neither shuffle into a list nor pile up in
-    one task.
+    Column rows without a table key all share the key ``NULL``.  They are
+    dropped before any shuffle, except on days when a table has this key too.
+    The list of these days is broadcast; it has one row for each day at most.
     """
-    keys = tables.select("p_day", text_of(tables, "gdid").alias("table_key"))
-    matched = descriptors.join(keys, ["p_day", "table_key"], "left_semi")
-    return column_lists_json(sorted_entries(matched))
+    days = tables.where(text_of(tables, "gdid") == NULL_TEXT).select("p_day", F.lit(True).alias("_has_null_key")).distinct()
+    marked = descriptors.join(F.broadcast(days), "p_day", "left")
+    wanted = marked.where((F.col("table_key") != NULL_TEXT) | F.col("_has_null_key").isNotNull())
+    return column_lists_json(wanted.drop("_has_null_key"))
 
 
 def default_empty_lists(joined: DataFrame) -> DataFrame:

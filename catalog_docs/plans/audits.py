@@ -15,6 +15,9 @@ hot key (the very wide table, the ``NULL`` key) over its distinct values.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from catalog_docs.functions.engine import HIVE, MYSQL
 from catalog_docs.functions.text import NULL_TEXT, text_of, trim_white_space
 from catalog_docs.operators.documents import DETAIL_COLUMNS, LAYOUTS
 from catalog_docs.operators.fields import position_text
+from catalog_docs.operators.nesting import DESCRIPTOR_FIELDS
 from catalog_docs.plans.detail import day_snapshots, detail_rows
 from catalog_docs.sources.snapshots import REGISTRY, open_snapshots, read_snapshot
 
@@ -187,15 +191,14 @@ def gdid_md5_check(spark: SparkSession, source) -> DataFrame:
 def duplicate_resources(spark: SparkSession, source) -> DataFrame:
     """Ids that occur more than once in one day's snapshot, with their number of distinct versions.
 
-    ``versions`` counts distinct whole rows (all columns, nulls equal), so 1
-    means exact repeats only.  Whole rows are grouped first, which collapses
-    repeats map-side, then the versions of each id and day are counted.
+    Rows of one id and day that were loaded at the same time are copies, so
+    ``versions`` counts load times; 1 means exact repeats only.
     """
     parts = []
     for name, df in _all_snapshots(spark, source).items():
-        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        per_id = whole.groupBy("p_day", "gdid").agg(
-            F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions")
+        # A struct is never null, so a missing load time counts as one.
+        per_id = df.groupBy("p_day", "gdid").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct("etl_time")).alias("versions")
         )
         parts.append(per_id.where(F.col("rows") >= 2).select(F.lit(name).alias("source"), "p_day", "gdid", "rows", "versions"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -269,7 +272,36 @@ def _expected_schema(kind: str) -> str:
     return f"OBJECT<data: OBJECT<{body}>>"
 
 
-_ENTRY_SCHEMA = "OBJECT<" + ", ".join(f"{k}: STRING" for k in sorted(("col_index", "name", "data_type", "description"))) + ">"
+_ENTRY_SCHEMA = "OBJECT<" + ", ".join(f"{k}: STRING" for k in sorted(DESCRIPTOR_FIELDS)) + ">"
+
+
+#: Lets the JSON reader take texts of any length.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+
+def _text_type(kind: str) -> str:
+    return ", ".join(f"{key}: {'array<string>' if key == 'tags' else 'string'}" for key, _ in LAYOUTS[kind])
+
+
+def _as_written(kind: str) -> F.Column:
+    """Whether a document reads as its kind's layout and, written again, gives the same text.
+
+    Then its keys and value types are right, however long it is.
+    """
+    read = F.from_json("json_detail", f"struct<data: struct<{_text_type(kind)}>>", _ANY_LENGTH)
+    data = read["data"]
+    filled = [data[key].isNotNull() for key, _ in LAYOUTS[kind]]
+    checks = [*filled, F.size(data["tags"]) == 1, F.get(data["tags"], F.lit(0)).isNotNull(),
+              data["gdid"] == F.col("gdid"), data["name"] == F.col("resource_name"), F.to_json(read) == F.col("json_detail")]
+    if kind == "table":
+        checks += [_list_as_written(data[key]) for key in ("columns", "partitions")]
+    return F.coalesce(reduce(and_, checks), F.lit(False))
+
+
+def _list_as_written(text: F.Column) -> F.Column:
+    entries = F.from_json(text, "array<struct<" + ", ".join(f"{k}: string" for k in DESCRIPTOR_FIELDS) + ">>", _ANY_LENGTH)
+    filled = F.forall(entries, lambda x: reduce(and_, [x[k].isNotNull() for k in DESCRIPTOR_FIELDS]))
+    return filled & (F.to_json(entries) == text)
 
 
 def check_detail_rows(detail: DataFrame) -> DataFrame:
@@ -278,10 +310,16 @@ def check_detail_rows(detail: DataFrame) -> DataFrame:
     A row is bad when a column is null, the document does not parse, its key
     set or value types differ from its kind's layout, ``tags`` is not one
     string, its ``gdid`` or ``name`` disagree with the row, or (for tables)
-    an embedded list is not an array of four-string-key objects.  Each
-    document is parsed once, into a variant, and every check reads that.
+    an embedded list is not an array of four-string-key objects.
+
+    Documents spelled as the builders spell them are recognised at any
+    length.  Only other spellings (white space, another order of keys) are
+    parsed into a variant, which holds up to 128 MB.
     """
-    parsed = detail.select(*DETAIL_COLUMNS, F.expr("try_parse_json(json_detail)").alias("_doc"))
+    kind = F.col("resource_type")
+    as_written = F.coalesce(*[F.when(kind == k, _as_written(k)) for k in LAYOUTS], F.lit(False))
+    marked = detail.select(*DETAIL_COLUMNS, as_written.alias("_as_written"))
+    parsed = marked.withColumn("_doc", F.when(~F.col("_as_written"), F.expr("try_parse_json(json_detail)")))
     doc = F.col("_doc")
     expected = F.when(F.col("resource_type") == "db", F.lit(_expected_schema("db"))) \
         .when(F.col("resource_type") == "table", F.lit(_expected_schema("table"))) \
@@ -299,7 +337,7 @@ def check_detail_rows(detail: DataFrame) -> DataFrame:
     any_null = F.lit(False)
     for c in DETAIL_COLUMNS:
         any_null = any_null | F.col(c).isNull()
-    good = doc.isNotNull() & (F.schema_of_variant(doc) == expected) & tags_ok & gdid_ok & name_ok & lists_ok
+    good = F.col("_as_written") | doc.isNotNull() & (F.schema_of_variant(doc) == expected) & tags_ok & gdid_ok & name_ok & lists_ok
     flagged = parsed.select("resource_type", (any_null | ~F.coalesce(good, F.lit(False))).alias("_bad"))
     return flagged.groupBy("resource_type").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -68,8 +68,7 @@ def collect_partition_columns(spark: SparkSession, source, day: str | None = Non
 def column_lists_json(spark: SparkSession, source, day: str | None = None) -> DataFrame:
     """Both lists of every table key of the day as JSON array text."""
     snaps, _ = day_snapshots(spark, source, day)
-    entries = nesting.sorted_entries(nesting.column_descriptors(snaps.column))
-    return nesting.column_lists_json(entries).drop("p_day")
+    return nesting.column_lists_json(nesting.column_descriptors(snaps.column)).drop("p_day")
 
 
 def table_column_lists(spark: SparkSession, source, day: str | None = None) -> DataFrame:

@@ -41,7 +41,7 @@ def daily_catalog_summary(spark: SparkSession, source) -> DataFrame:
 def storage_by_database(spark: SparkSession, source, day: str | None = None) -> DataFrame:
     """Space used by the day's tables per database name, each table counted once."""
     snaps, _ = day_snapshots(spark, source, day)
-    rep = representing_tables(snaps.table)
+    rep = representing_tables(snaps.table, "db_name")
     return rep.groupBy("db_name").agg(
         F.count(F.lit(1)).alias("tables"),
         F.count("space").alias("sized_tables"),
@@ -52,7 +52,7 @@ def storage_by_database(spark: SparkSession, source, day: str | None = None) ->
 def top_tables_by_space(spark: SparkSession, source, k: int = 100, day: str | None = None) -> DataFrame:
     """The ``k`` largest tables of the day by space used, ties by id."""
     snaps, _ = day_snapshots(spark, source, day)
-    sized = representing_tables(snaps.table).where(F.col("space").isNotNull())
+    sized = representing_tables(snaps.table, "table_name", "db_name").where(F.col("space").isNotNull())
     ranked = _ranked(sized.select("gdid", "table_name", "db_name", "space"), [F.col("space").desc(), F.col("gdid")], k)
     return ranked.select(F.col("rank").cast("int"), "gdid", "table_name", "db_name", "space")
 
@@ -75,7 +75,7 @@ def owner_summary(spark: SparkSession, source, day: str | None = None) -> DataFr
     """Databases, tables and table space per owner on the day."""
     snaps, _ = day_snapshots(spark, source, day)
     dbs = snaps.db.groupBy("owner_name").agg(F.count_distinct("gdid").alias("databases"))
-    tabs = representing_tables(snaps.table).groupBy("owner_name").agg(
+    tabs = representing_tables(snaps.table, "owner_name").groupBy("owner_name").agg(
         F.count(F.lit(1)).alias("tables"), F.sum("space").alias("bytes")
     )
     zero = F.lit(0).cast("bigint")
@@ -133,7 +133,7 @@ def widest_tables(spark: SparkSession, source, k: int = 20, day: str | None = No
 def stale_tables(spark: SparkSession, source, min_idle_days: int = 365, day: str | None = None) -> DataFrame:
     """Tables of the day whose last change is at least ``min_idle_days`` before the day began."""
     snaps, day = day_snapshots(spark, source, day)
-    rep = representing_tables(snaps.table)
+    rep = representing_tables(snaps.table, "table_name", "owner_name", "create_time", "update_time")
     start = F.lit(day).cast("date").cast("timestamp_ntz")
     last_change = F.coalesce(F.col("update_time"), F.col("create_time")).cast("timestamp_ntz")
     cutoff = F.date_sub(F.lit(day).cast("date"), min_idle_days).cast("timestamp_ntz")

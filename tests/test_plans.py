@@ -32,14 +32,17 @@ def test_detail_plan_scales(spark, sf001, no_broadcast):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct",
                  "BroadcastNestedLoopJoin"):
         assert node not in plan
-    # Columns and table rows shuffle once each by (p_day, table key); table keys once for the semi join.
-    assert len(re.findall(r"Exchange hashpartitioning\(p_day#\d+, _?table_key#\d+", plan)) == 3
-    assert plan.count("Exchange") == 3
+    # Column rows shuffle by range of positions; only finished texts and table rows shuffle by table key.
+    by_key = re.findall(r" Exchange hashpartitioning\(p_day#\d+, _?table_key#\d+([^)]*)", plan)
+    assert len(by_key) == 3 and sum("_groupingexpression#" in rest for rest in by_key) == 1
+    # The days on which a table has the key of rows without a table: one row a day.
+    assert plan.count("BroadcastExchange") == 1 and len(re.findall(r" Exchange ", plan)) == 4
 
 
 def test_representing_row_is_an_aggregate_not_a_window(spark, sf001, no_broadcast):
     plan = _plan(reports.storage_by_database(spark, sf001, "2024-03-03"))
     assert "Window" not in plan and "max_by" in plan.lower()
+    assert "table_comment" not in plan
 
 
 def test_audits_aggregate_before_joining(spark, sf001, no_broadcast):
