@@ -288,20 +288,27 @@ def _as_written(kind: str) -> F.Column:
 
     Then its keys and value types are right, however long it is.
     """
+    def same(read: F.Column) -> F.Column:
+        data = read["data"]
+        checks = [data[key].isNotNull() for key, _ in LAYOUTS[kind]]
+        checks += [F.size(data["tags"]) == 1, F.get(data["tags"], F.lit(0)).isNotNull(), data["gdid"] == F.col("gdid"),
+                   data["name"] == F.col("resource_name"), F.to_json(read) == F.col("json_detail")]
+        if kind == "table":
+            checks += [_list_as_written(data[key]) for key in ("columns", "partitions")]
+        return reduce(and_, checks)
+
+    # Going through an array of one element reads each text only once for all checks.
     read = F.from_json("json_detail", f"struct<data: struct<{_text_type(kind)}>>", _ANY_LENGTH)
-    data = read["data"]
-    filled = [data[key].isNotNull() for key, _ in LAYOUTS[kind]]
-    checks = [*filled, F.size(data["tags"]) == 1, F.get(data["tags"], F.lit(0)).isNotNull(),
-              data["gdid"] == F.col("gdid"), data["name"] == F.col("resource_name"), F.to_json(read) == F.col("json_detail")]
-    if kind == "table":
-        checks += [_list_as_written(data[key]) for key in ("columns", "partitions")]
-    return F.coalesce(reduce(and_, checks), F.lit(False))
+    return F.coalesce(F.forall(F.array(read), same), F.lit(False))
 
 
 def _list_as_written(text: F.Column) -> F.Column:
+    def same(entries: F.Column) -> F.Column:
+        filled = F.forall(entries, lambda x: reduce(and_, [x[k].isNotNull() for k in DESCRIPTOR_FIELDS]))
+        return filled & (F.to_json(entries) == text)
+
     entries = F.from_json(text, "array<struct<" + ", ".join(f"{k}: string" for k in DESCRIPTOR_FIELDS) + ">>", _ANY_LENGTH)
-    filled = F.forall(entries, lambda x: reduce(and_, [x[k].isNotNull() for k in DESCRIPTOR_FIELDS]))
-    return filled & (F.to_json(entries) == text)
+    return F.forall(F.array(entries), same)
 
 
 def check_detail_rows(detail: DataFrame) -> DataFrame:
