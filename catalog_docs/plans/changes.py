@@ -4,8 +4,8 @@ A resource's *content* on a day is the set of its distinct snapshot rows
 with ``p_day`` and ``etl_time`` ignored, so exact repeats and reloads of an
 unchanged row are not changes.  Comparisons group whole rows first (which
 collapses repeats map-side) and then group per resource, so no resource's
-rows are ever gathered into one list except in ``resource_history``, where a
-resource has one row per day.
+rows are ever gathered into one list except in ``resource_history``, which
+gathers the digests of a resource's rows on one day.
 """
 
 from __future__ import annotations
@@ -65,10 +65,15 @@ def snapshot_diff(spark: SparkSession, source, day: str | None = None) -> DataFr
 
 
 def validity_runs(df: DataFrame) -> DataFrame:
-    """Runs of consecutive days with identical content per ``gdid``: from, to, version."""
-    cols = _content_columns(df)
-    # One row per resource and day; the content is the sorted set of its distinct rows.
-    daily = df.groupBy("gdid", "p_day").agg(F.sort_array(F.collect_set(F.struct(*cols))).alias("_content"))
+    """Runs of consecutive days with identical content per ``gdid``: from, to, version.
+
+    Rows are compared by digest, so only ids, days and digests are shuffled,
+    and once: every later step keeps the partitioning by ``gdid``.
+    """
+    # Values become text first, as JSON timestamps would lose their microseconds.
+    row = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in _content_columns(df)]))
+    digests = df.select("gdid", "p_day", F.sha2(row, 256).alias("_digest")).repartition("gdid")
+    daily = digests.groupBy("gdid", "p_day").agg(F.sort_array(F.collect_set("_digest")).alias("_content"))
     w = Window.partitionBy("gdid").orderBy("p_day")
     day = F.expr("try_cast(p_day AS DATE)")
     prev_day = F.lag(day).over(w)

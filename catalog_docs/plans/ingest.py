@@ -42,7 +42,8 @@ def ingest_snapshots(spark: SparkSession, source: str, output_root: str | None =
     Fails naming the field, before writing anything, when an export lacks a
     required field.  The tables are new: a folder that already exists under
     ``output_root`` is never replaced.  Returns one row per (snapshot, day): rows written,
-    distinct ids and rows that repeat another row exactly.
+    distinct ids and rows that repeat another row.  Rows of one id, day and load time are
+    copies, so only these fields are read back.
     """
     raw = {name: spark.read.parquet(_export_path(source, name)) for name in SNAPSHOT_NAMES}
     for name, df in raw.items():
@@ -51,11 +52,11 @@ def ingest_snapshots(spark: SparkSession, source: str, output_root: str | None =
     root = (output_root or new_work_dir(spark, "catalog_tables")).rstrip("/")
     for name in SNAPSHOT_NAMES:
         typed = spark.read.schema(SCHEMAS[name]).parquet(_export_path(source, name))
-        typed.write.mode("errorifexists").partitionBy("p_day").parquet(f"{root}/{name}")
+        typed.hint("rebalance", "p_day").write.mode("errorifexists").partitionBy("p_day").parquet(f"{root}/{name}")
     parts = []
     for name in SNAPSHOT_NAMES:
         written = spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}")
-        whole = written.groupBy(*written.columns).agg(F.count(F.lit(1)).alias("_n"))
+        whole = written.groupBy("p_day", "gdid", "etl_time").agg(F.count(F.lit(1)).alias("_n"))
         summary = whole.groupBy("p_day").agg(
             F.sum("_n").alias("rows"),
             F.count_distinct("gdid").alias("distinct_gdids"),

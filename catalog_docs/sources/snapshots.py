@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from catalog_docs.workspace import path_exists
+
 # Snapshot names; they also label rows in the audits that cover all three.
 DB = "meta_db"
 TABLE = "meta_table"
 COLUMN = "meta_column"
 REGISTRY = "detail_partition_registry"
+LINEAGE = "meta_lineage"
 SNAPSHOT_NAMES = (DB, TABLE, COLUMN)
 
 # Fields the detail documents read from each snapshot.
@@ -179,12 +182,13 @@ def day_filter(day: str | None = None, first: str | None = None, last: str | Non
 
 @dataclass(frozen=True)
 class Snapshots:
-    """The three catalog snapshots (and optionally the partition registry) as DataFrames."""
+    """The three catalog snapshots (and optionally the partition registry and table lineage) as DataFrames."""
 
     db: DataFrame
     table: DataFrame
     column: DataFrame
     registry: DataFrame | None = None
+    lineage: DataFrame | None = None
 
     def by_name(self) -> dict[str, DataFrame]:
         return {DB: self.db, TABLE: self.table, COLUMN: self.column}
@@ -209,15 +213,29 @@ class Snapshots:
         )
 
 
+def holds_ingested_tables(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` holds day-partitioned tables written by the ingest job instead of exported files."""
+    folder = f"{root.rstrip('/')}/{DB}"
+    return path_exists(spark, folder) and not path_exists(spark, f"{folder}.parquet")
+
+
 def read_snapshot(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read snapshot ``name`` stored as Parquet at ``root/name.parquet``."""
+    """Read snapshot ``name`` stored as Parquet at ``root/name.parquet``, or as an ingested table at ``root/name``."""
+    path = f"{root.rstrip('/')}/{name}"
+    if not path_exists(spark, f"{path}.parquet") and path_exists(spark, path):
+        return spark.read.schema(schema or SCHEMAS[name]).parquet(path)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return reader.parquet(f"{path}.parquet")
+
+
+def _with_text_day(df: DataFrame) -> DataFrame:
+    """``df`` with ``p_day`` as text, also where Spark took partition folders for dates."""
+    return df.withColumn("p_day", F.col("p_day").cast("string")) if dict(df.dtypes).get("p_day") == "date" else df
 
 
-def open_snapshots(spark: SparkSession, source, with_registry: bool = False) -> Snapshots:
+def open_snapshots(spark: SparkSession, source, with_registry: bool = False, with_lineage: bool = False) -> Snapshots:
     """Snapshots from a ``Snapshots`` object, a Parquet folder, or a mapping of snapshot name to
     DataFrame or catalog table name."""
     if isinstance(source, Snapshots):
@@ -225,9 +243,10 @@ def open_snapshots(spark: SparkSession, source, with_registry: bool = False) ->
     if isinstance(source, Mapping):
         def frame(name):
             value = source.get(name)
-            return spark.table(value) if isinstance(value, str) else value
+            found = spark.table(value) if isinstance(value, str) else value
+            return None if found is None else _with_text_day(found)
 
-        return Snapshots(frame(DB), frame(TABLE), frame(COLUMN), frame(REGISTRY))
+        return Snapshots(frame(DB), frame(TABLE), frame(COLUMN), frame(REGISTRY), frame(LINEAGE))
     root = str(source)
     registry = read_snapshot(spark, root, REGISTRY) if with_registry else None
     return Snapshots(
@@ -235,6 +254,7 @@ def open_snapshots(spark: SparkSession, source, with_registry: bool = False) ->
         read_snapshot(spark, root, TABLE),
         read_snapshot(spark, root, COLUMN),
         registry,
+        read_snapshot(spark, root, LINEAGE) if with_lineage else None,
     )
 
 

@@ -8,7 +8,7 @@ import decimal
 
 import duckdb
 
-VIEWS = ("meta_db", "meta_table", "meta_column", "detail_partition_registry")
+VIEWS = ("meta_db", "meta_table", "meta_column", "meta_lineage", "detail_partition_registry")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -4,9 +4,11 @@ import os
 
 import pytest
 
-from catalog_docs.plans import ingest, expected_sql
+from catalog_docs.plans import expected_sql, ingest
+from catalog_docs.plans.detail import resource_detail
+from catalog_docs.plans.publish import backfill_resource_detail
 from catalog_docs.sources.snapshots import MissingFieldError, SCHEMAS
-from tests.oracle import assert_same
+from tests.oracle import assert_same, rows_of
 
 
 def test_schema_check_matches_expected_sql(spark, data_root):
@@ -53,3 +55,17 @@ def test_field_names_resolve_case_insensitively(spark, data_root, scratch):
         df.withColumnRenamed("gdid", "GDID").write.parquet(f"{src}/{name}.parquet")
     check = ingest.snapshot_schema_check(spark, src).collect()
     assert all(r.present for r in check)
+
+
+def test_ingested_tables_feed_every_query(spark, data_root, scratch):
+    root, out = str(data_root / "odd"), f"{scratch}/tables"
+    ingest.ingest_snapshots(spark, root, out)
+    columns = ["gdid", "gdid_md5", "resource_name", "resource_type", "category", "json_detail", "p_day"]
+    want = rows_of(resource_detail(spark, root))
+    assert rows_of(resource_detail(spark, out).select(columns)) == want
+    # Read without a schema, the day folders look like dates.
+    frames = {name: spark.read.parquet(f"{out}/{name}") for name in ("meta_db", "meta_table", "meta_column")}
+    assert dict(frames["meta_db"].dtypes)["p_day"] == "date"
+    assert rows_of(resource_detail(spark, frames).select(columns)) == want
+    assert rows_of(backfill_resource_detail(spark, out, root=f"{scratch}/new")) == rows_of(
+        backfill_resource_detail(spark, root, root=f"{scratch}/old"))
