@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -32,3 +33,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in whatever store ``path`` names."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
     return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def paths_like(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders whose path matches a Hadoop glob ``pattern``; none if there are none."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    statuses = found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found)
+    return [s.getPath().toString() for s in statuses or []]
+
+
+def new_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists, so that of several writers only one gets True."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        return marker.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(marker)
+    except Py4JJavaError:
+        if path_exists(spark, path):
+            return False
+        raise

@@ -199,3 +199,22 @@ def test_a_table_read_before_a_rerun_sees_the_new_files(spark, sf001, scratch):
     publish.publish_resource_detail(spark, empty, "2024-03-01", root=root, registry=registry)
     assert spark.table(table).count() == 0
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_a_day_written_twice_holds_the_second_write_only(spark, sf001, scratch):
+    root, day = f"{scratch}/detail", "2024-03-02"
+    registry = publish.PartitionRegistry(spark, f"{scratch}/reg")
+    publish.backfill_resource_detail(spark, sf001, root=root, registry=registry)
+    other_days = rows_of(publish.read_detail_table(spark, root).where(F.col("p_day") != day))
+    databases = resource_detail(spark, sf001, day).where("resource_type = 'db'")
+    publish.write_day_partition(databases, root, day)
+    table = publish.read_detail_table(spark, root)
+    assert rows_of(table.where(F.col("p_day") == day)) == rows_of(databases)
+    assert rows_of(table.where(F.col("p_day") != day)) == other_days
+    # A publication that never finished is not read.
+    os.makedirs(f"{root}/_publications/000003/detail/p_day={day}")
+    assert rows_of(publish.read_day_partition(spark, root, day)) == rows_of(databases)
+    publish.publish_resource_detail(spark, sf001, day, root=root, registry=registry)
+    location = registry.location_of(day)
+    assert location.endswith(f"/_publications/000004/detail/p_day={day}")
+    assert rows_of(spark.read.schema(publish.DETAIL_SCHEMA).parquet(location)) == rows_of(resource_detail(spark, sf001, day))
