@@ -23,13 +23,15 @@ HIDDEN = {"script", "style", "noscript", "template", "head", "iframe", "object",
 FRAME = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 #: Elements that hold its main text.
 MAIN = {"article", "main"}
-#: Words in class, id or role that mark parts of the frame.
-FRAME_WORDS = {
+#: Names in class, id or role that mark parts of the frame.
+FRAME_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "contentinfo", "consent", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar",
     "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: What readers or other pages say: an article in it is not the page's own.
+ASIDE = {"aside", "comment", "comments", "disqus", "related", "replies", "reply"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -43,18 +45,28 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _WORD = re.compile(r"[a-z]+")
 
 OPEN, KEPT, DROPPED = "open", "kept", "dropped"
+#: Inside a form, which may be a search box or hold the whole page, and inside what no article can undo.
+FORM, CLOSED = "form", "closed"
 
 
 def _zone(tag: str, attributes: str, outer: str) -> str:
-    """What holds for the text of an element: decided by itself, else by what it is in."""
-    if outer == DROPPED:
-        return DROPPED
-    named = {w for m in _NAMED.finditer(attributes) for w in _WORD.findall("".join(filter(None, m.groups())).lower())} if attributes else set()
+    """What holds for the text of an element: decided by itself, else by what it is in.
+
+    Main text can lie inside an element that is named like a part of the frame.
+    """
+    named = {n for m in _NAMED.finditer(attributes) for n in "".join(filter(None, m.groups())).lower().split()} if attributes else set()
     if tag in MAIN:
-        return DROPPED if named & {"comment", "comments", "reply", "replies"} else KEPT
-    if tag in FRAME and not (tag == "header" and outer == KEPT) or named & FRAME_WORDS:
+        if outer == CLOSED and tag != "main":
+            return CLOSED
+        return CLOSED if {w for n in named for w in _WORD.findall(n)} & {"comment", "comments", "reply", "replies"} else KEPT
+    if outer == CLOSED or tag in ASIDE or named & ASIDE:
+        return CLOSED
+    # The names of a body tell what kind of page it is.
+    if outer == DROPPED or tag in ("html", "body"):
+        return outer
+    if tag in FRAME - {"form"} and not (tag == "header" and outer == KEPT) or named & FRAME_NAMES:
         return DROPPED
-    return outer
+    return FORM if tag == "form" else outer
 
 
 def text_lines(page: str | None) -> list[tuple[str, str]]:
@@ -105,7 +117,11 @@ def text_lines(page: str | None) -> list[tuple[str, str]]:
                     break
     held.append(page[at:])
     end_line()
-    return lines
+    # A form with most of the text is wrapped around the page; any other is part of the frame.
+    in_forms = sum(len(text) for z, text in lines if z == FORM)
+    form = OPEN if in_forms > sum(len(text) for z, text in lines if z in (OPEN, KEPT)) else DROPPED
+    settled = {FORM: form, CLOSED: DROPPED}
+    return [(settled.get(z, z), text) for z, text in lines]
 
 
 def shared_lines(first: list[str], second: list[str]) -> set[int]:

@@ -191,6 +191,20 @@ def test_main_text_drops_frame_and_shared_lines(spark):
     assert main_text.main_text(lines[0], [lines[1]]) == "First& story goes on"
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<body class="has-sidebar">{}</body>', '<body class="search">{}</body>', '<div class="content no-ads">{}</div>',
+    '<form id="page">{}</form>', '<div class="sidebar"><article>{}</article></div>', '<form><main>{}</main></form>',
+])
+def test_main_text_is_found_inside_wrappers(wrapper):
+    page = "<nav>Menu</nav>" + wrapper.format("<p>The story</p><p>goes on for a while</p><div class='share'>Share</div>")
+    assert main_text.main_text(main_text.text_lines(page), []) == "The story\n\ngoes on for a while"
+
+
+def test_forms_and_articles_of_others_are_no_main_text():
+    page = "<p>The whole story</p><form>Search</form><div class='comments'><article>Nice</article></div><aside><article>More</article></aside>"
+    assert main_text.main_text(main_text.text_lines(page), []) == "The whole story"
+
+
 def test_nearest_codes_match_brute_force(spark):
     draw = np.random.default_rng(2)
     codes = [(i, int(x)) for i, x in enumerate(draw.integers(-(2**63), 2**63 - 1, 400))] + [(500 + i, 7) for i in range(30)] + [(None, 1), (900, None)]
