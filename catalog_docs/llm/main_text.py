@@ -1,8 +1,10 @@
 """The main text of web pages, found by comparing each page with its nearest neighbours by URL.
 
 Pages of one host share a template.  Pages are sorted by host and URL path, the
-text lines of each page are aligned with those of the pages next to it by their
-longest common subsequence, and shared lines are deleted.  Where markup already
+text lines of each page are aligned with those of the nearest pages before and
+after it by their longest common subsequence, and shared lines are deleted.
+Copies and near copies of a page are passed over, since they share its main text
+as well.  Where markup already
 tells what a line is, it decides: an article keeps lines that another page
 repeats, and menus, notices or comments go even if no other page has them.
 """
@@ -11,7 +13,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +48,11 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
+#: Pages that share more than this part of their text are near copies.
+NEAR_COPY = 2 / 3
+#: Rows handed back at a time.
+BATCH_ROWS = 1000
+
 OPEN, KEPT, DROPPED = "open", "kept", "dropped"
 #: Inside a form, which may be a search box or hold the whole page, and inside what no article can undo.
 FORM, CLOSED = "form", "closed"
@@ -150,43 +159,61 @@ def shared_lines(first: list[str], second: list[str]) -> set[int]:
     return shared
 
 
+def near_copies(first: list[tuple[str, str]], second: list[tuple[str, str]]) -> bool:
+    """Whether two pages share most of their text, frames left out."""
+    if first == second:
+        return True
+    one, other = (Counter(text for zone, text in lines if zone != DROPPED) for lines in (first, second))
+    size = lambda lines: sum(len(text) * n for text, n in lines.items())
+    return size(one & other) > NEAR_COPY * max(size(one), size(other))
+
+
 def main_text(lines: list[tuple[str, str]], neighbours: list[list[tuple[str, str]]]) -> str:
     """The lines that stay, joined by two line ends.
 
-    A neighbour with the same lines throughout is a copy and says nothing
-    about the template.
+    A neighbour that is a near copy says nothing about the template.
     """
     own = [text for _, text in lines]
     shared: set[int] = set()
     for other in neighbours:
-        if (others := [text for _, text in other]) != own:
-            shared |= shared_lines(own, others)
+        if not near_copies(lines, other):
+            shared |= shared_lines(own, [text for _, text in other])
     return "\n\n".join(text for i, (zone, text) in enumerate(lines) if zone == KEPT or zone == OPEN and i not in shared)
 
 
-def _extract(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pages in order of host and path; each is compared with the one before and the one after it."""
-    columns = ["page_id", "url", "text"]
-    before = here = None
-    done: list[tuple] = []
+def _texts(frames: Iterable[pd.DataFrame]) -> Iterator[tuple]:
+    """Rows of pages in order of host and path; each is compared with the nearest other content before and after it.
 
-    def finish(page, neighbours) -> None:
-        beside = [n[3] for n in neighbours if n is not None and n[2] == page[2]]
-        done.append((page[0], page[1], main_text(page[3], beside)))
+    Near copies in a row wait together for the next page with other content.
+    They hold each line once.
+    """
+    before: list | None = None
+    alike: list[tuple] = []
+    known: dict[tuple[str, str], tuple[str, str]] = {}
+    last_host = None
+
+    def finish(after: list | None) -> Iterator[tuple]:
+        beside = [lines for lines in (before, after) if lines is not None]
+        for page_id, url, lines in alike:
+            yield page_id, url, main_text(lines, beside)
 
     for frame in frames:
         frame["page_id"] = frame["page_id"].astype("Int64")
         for page_id, url, host, source in frame[["page_id", "url", "host", "html"]].itertuples(index=False):
-            after = (page_id, url, host, text_lines(source))
-            if here is not None:
-                finish(here, (before, after))
-            before, here = here, after
-        if done:
-            yield pd.DataFrame(done, columns=columns).astype({"page_id": "Int64"})
-            done = []
-    if here is not None:
-        finish(here, (before, None))
-        yield pd.DataFrame(done, columns=columns).astype({"page_id": "Int64"})
+            lines = text_lines(source)
+            same_host = host == last_host
+            if not (alike and same_host and near_copies(alike[0][2], lines)):
+                yield from finish(lines if same_host else None)
+                before = alike[-1][2] if alike and same_host else None
+                alike, known, last_host = [], {}, host
+            alike.append((page_id, url, [known.setdefault(line, line) for line in lines]))
+    yield from finish(None)
+
+
+def _extract(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = _texts(frames)
+    while batch := list(islice(rows, BATCH_ROWS)):
+        yield pd.DataFrame(batch, columns=["page_id", "url", "text"]).astype({"page_id": "Int64"})
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

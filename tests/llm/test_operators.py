@@ -200,6 +200,15 @@ def test_main_text_is_found_inside_wrappers(wrapper):
     assert main_text.main_text(main_text.text_lines(page), []) == "The story\n\ngoes on for a while"
 
 
+def test_near_copies_keep_their_text_and_lose_the_template(spark):
+    page = lambda seed, advert: f"<div>Our shop</div><p>{prose(seed, 20)}</p><p>{prose(seed + 1, 20)}</p><div>{advert}</div><div>All rights</div>"
+    made = [(i, f"http://h.example/{i}", page(10 * (i // 3), f"Advert {i}")) for i in range(6)]
+    rows = spark.createDataFrame(made, "page_id long, url string, html string").coalesce(1)
+    for r in main_text.main_texts(rows).collect():
+        seed = 10 * (r.page_id // 3)
+        assert r.text == f"{prose(seed, 20)}\n\n{prose(seed + 1, 20)}\n\nAdvert {r.page_id}"
+
+
 def test_forms_and_articles_of_others_are_no_main_text():
     page = "<p>The whole story</p><form>Search</form><div class='comments'><article>Nice</article></div><aside><article>More</article></aside>"
     assert main_text.main_text(main_text.text_lines(page), []) == "The whole story"
