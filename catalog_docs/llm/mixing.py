@@ -3,19 +3,17 @@
 Each source is cut into blocks of equal size.  With target weight w, its j-th
 block may not come before slot (j - 1) / w and not after slot j / w.  Of the
 blocks that may come, the one with the earliest deadline is next.  No source is
-then ever a whole block ahead of or behind its share.  Weights are whole parts
-of a period, so the order repeats: one period is worked out, and every block
-finds its slot by arithmetic.
+then ever a whole block ahead of or behind its share.  The slots of all blocks
+are worked out at once, from a few numbers for each block.
 
-When a source has no blocks left, its slots stay empty and the other sources
-keep their proportions.  No document is dropped or repeated.  Documents are
+When a source has no blocks left, the other sources keep their proportions.  No document is dropped or repeated.  Documents are
 handled by DataFrame functions only.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,8 +22,12 @@ from .staging import staged
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 1 << 18
-#: Slots of a period; weights are rounded to this many parts.
+#: Slots of a period, unless another number is given; weights are rounded to this many parts.
 PERIOD = 1000
+#: Parts for the order of documents: so many that rounding does not add up to a block in any corpus.
+FINE_PERIOD = 1 << 40
+#: Blocks of a source whose turns are kept in one row.
+TURNS_PER_ROW = 1000
 #: Without given targets, a source weighs its bytes to this power, which lifts small sources.
 SMOOTHING = 0.7
 #: Documents of a source are summed up in cells of about this many rows.
@@ -44,24 +46,41 @@ def whole_parts(weights: dict, period: int = PERIOD) -> dict:
     return parts
 
 
-def period_slots(parts: dict) -> dict:
-    """The slots of each source in one period, by earliest deadline among released blocks."""
+def period_slots(parts: dict, blocks: dict | None = None) -> dict:
+    """The slots of each source's ``blocks`` (by default one period), by earliest deadline among released blocks."""
     period = sum(parts.values())
-    waiting = [(0, math.ceil(period / n), str(k), 1, k) for k, n in parts.items()]
+    blocks = parts if blocks is None else blocks
+    waiting = [(0, -(-period // n), str(k), 1, k) for k, n in parts.items()]
     heapq.heapify(waiting)
     ready: list[tuple] = []
     slots: dict = {k: [] for k in parts}
-    for slot in range(period):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, deadline, name, j, key = heapq.heappop(waiting)
             heapq.heappush(ready, (deadline, name, j, key))
         _, name, j, key = heapq.heappop(ready)
         slots[key].append(slot)
-        if j < parts[key]:
+        slot += 1
+        if j < blocks[key]:
             heapq.heappush(waiting, (j * period // parts[key], -(-(j + 1) * period // parts[key]), name, j + 1, key))
     return slots
 
 
+def _turns(targets: dict, blocks: dict) -> Iterator[tuple]:
+    """Rows of source, number of the row, and (release, deadline, slot) of its blocks."""
+    parts = whole_parts(targets, FINE_PERIOD)
+    period = sum(parts.values())
+    for key, slots in period_slots(parts, blocks).items():
+        for first in range(0, len(slots), TURNS_PER_ROW):
+            yield key, first // TURNS_PER_ROW, [
+                (j * period // parts[key], -(-(j + 1) * period // parts[key]), slot)
+                for j, slot in enumerate(slots[first : first + TURNS_PER_ROW], first)
+            ]
+
+
 def _size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
@@ -85,31 +104,28 @@ def interleaved(documents: DataFrame, weights: dict | None = None, block_bytes:
         targets = {k: n**SMOOTHING for k, n in sizes.items()}
     else:
         targets = {k: weights.get(k, min(weights.values())) for k in sizes}
-    slots = period_slots(whole_parts(targets))
-    period = sum(map(len, slots.values()))
-    plan = spark.createDataFrame(list(slots.items()), "_source string, _slots array<int>")
+    blocks = {k: -(-n // block_bytes) for k, n in sizes.items()}
+    turns = staged(spark.createDataFrame(
+        list(_turns(targets, blocks)),
+        "_turn_source string, _row_of_turns long, _turns array<struct<release: long, deadline: long, slot: long>>"), "turns")
     before = F.sum("bytes").over(Window.partitionBy("source").orderBy("_cell")) - F.col("bytes")
     offsets = staged(
-        sums.withColumn("_before", before).join(plan, F.col("source").eqNullSafe(F.col("_source")))
-        .select("_source", F.col("_cell").alias("_of_cell"), "_before", F.size("_slots").alias("_parts")), "offsets",
-    )
-    turns = staged(plan, "turns").withColumnRenamed("_source", "_turn_source")
+        sums.withColumn("_before", before).select(F.col("source").alias("_source"), F.col("_cell").alias("_of_cell"), "_before"), "offsets")
     within = Window.partitionBy("source", "_cell").orderBy("_draw", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
         documents.withColumns({"_draw": draw, "_cell": cell, "_size": _size()})
         .withColumn("_upto", F.sum("_size").over(within) - F.col("_size"))
         .join(offsets, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_cell") == F.col("_of_cell")))
-        .join(turns, F.col("source").eqNullSafe(F.col("_turn_source")))
+        .withColumn("_offset", F.col("_before") + F.col("_upto"))
+        .withColumn("_block", F.floor(F.col("_offset") / F.lit(block_bytes)))
+        # A few numbers for each block: far smaller than the documents.
+        .join(F.broadcast(turns), F.col("source").eqNullSafe(F.col("_turn_source"))
+              & (F.floor(F.col("_block") / TURNS_PER_ROW) == F.col("_row_of_turns")))
     )
-    offset = F.col("_before") + F.col("_upto")
-    block = F.floor(offset / F.lit(block_bytes))
-    parts = F.col("_parts").cast("long")
+    own = F.get("_turns", F.pmod("_block", F.lit(TURNS_PER_ROW)).cast("int"))
     turn = F.struct(
-        block.alias("block"),
-        F.floor(block * period / parts).alias("release"),
-        F.ceil((block + 1) * period / parts).alias("deadline"),
-        (F.floor(block / parts) * period + F.get("_slots", F.pmod(block, parts).cast("int"))).alias("slot"),
-        offset.alias("offset"),
+        F.col("_block").alias("block"), own["release"].alias("release"), own["deadline"].alias("deadline"),
+        own["slot"].alias("slot"), F.col("_offset").alias("offset"),
     )
     return placed.select(*[F.col(f"`{c}`") for c in documents.columns], turn.alias("turn"))
 

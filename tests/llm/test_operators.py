@@ -144,6 +144,16 @@ def test_sources_stay_within_a_block_of_their_share():
             assert abs(sum(s < t for s in own) - t * len(own) / period) < 1
 
 
+def test_sources_follow_their_exact_targets(spark):
+    targets = {"large": 0.3} | {f"s{i:02}": 0.7 / 19 for i in range(19)}
+    made = [(i, source, "x" * 99) for source, weight in targets.items() for i in range(round(2000 * weight))]
+    documents = spark.createDataFrame(made, "doc_id long, source string, text string")
+    found = mixing.interleaved(documents, targets, block_bytes=100).select("source", "turn.slot").collect()
+    slots = sorted(r.slot for r in found if r.source == "large")
+    assert len(slots) == 600
+    assert all(abs(n - slot * 0.3) < 1 for n, slot in enumerate(slots))
+
+
 def test_mixing_keeps_every_row(documents, rows):
     assert counted(mixing.in_mixed_order(documents)) == collections.Counter(rows)
     for r in mixing.interleaved(documents, {"s0": 3.0, "s1": 1.0}, block_bytes=500).select("turn.*").collect():
