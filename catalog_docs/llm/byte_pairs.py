@@ -13,7 +13,7 @@ import base64
 import hashlib
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -111,8 +111,8 @@ def _tokenizer(rank_file: bytes) -> BytePairs:
     return BytePairs(rank_file)
 
 
-def encoded_and_decoded(documents: DataFrame, rank_path: str) -> DataFrame:
-    """Per document: the number of tokens, digests of its ids and of the bytes they decode to, and the ids."""
+def encoded_and_decoded(documents: DataFrame, rank_path: str, kept: Sequence[str] = ()) -> DataFrame:
+    """Per document: the number of tokens, digests of its ids and of the bytes they decode to, the ids, and columns ``kept``."""
     spark = documents.sparkSession
     with open(rank_path, "rb") as file:
         rank_file = spark.sparkContext.broadcast(file.read())
@@ -123,13 +123,14 @@ def encoded_and_decoded(documents: DataFrame, rank_path: str) -> DataFrame:
         ids = [tokenizer.encode(text) for text in texts]
         return pd.DataFrame({"token_ids": ids, "decoded_sha256": [hashlib.sha256(tokenizer.decode(x)).hexdigest() for x in ids]})
 
-    found = documents.select("doc_id", round_trip("text").alias("found"))
+    found = documents.select("doc_id", *kept, round_trip("text").alias("found"))
     return found.select(
         "doc_id",
         (F.octet_length("found.token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("found.token_ids", 256).alias("ids_sha256"),
         "found.decoded_sha256",
         "found.token_ids",
+        *kept,
     )
 
 

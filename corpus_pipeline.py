@@ -6,14 +6,15 @@ Each stage takes what the one before it kept, as a table of documents:
 2. one document of each group of near copies stays;
 3. passages that repeat anywhere go;
 4. documents are put in an order in which sources follow their target weights;
-5. texts become token ids.
+5. texts become token ids, in that order, with their position in it.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catalog_docs.llm.byte_pairs import RANK_FILE, encoded_and_decoded
 from catalog_docs.llm.mixing import in_mixed_order
@@ -39,8 +40,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return in_mixed_order(docs)
 
 
+def place_in_files() -> Column:
+    """Where a row is in the files of its table: readers take files in any order."""
+    name = F.col("_metadata.file_name")
+    part = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
+    return F.struct(part.alias("part"), name.alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return encoded_and_decoded(docs, f"{os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
+    """Token rows sorted by ``position``, the place of each document in the mixture; ``docs`` is read from files."""
+    ordered = docs.select("doc_id", "text", place_in_files().alias("position")).orderBy("position")
+    return encoded_and_decoded(ordered, f"{os.environ['TOKENIZER_DIR']}/{RANK_FILE}", ["position"])
 
 
 STAGES = [

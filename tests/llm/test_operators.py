@@ -261,6 +261,23 @@ def test_byte_pairs_match_the_public_library():
             assert own.decode(ids).decode() == text
 
 
+def test_token_rows_follow_the_mixture_over_many_files(spark, scratch):
+    import corpus_pipeline
+
+    made = [(i, f"s{i % 3}", prose(i, 1 + i * 7 % 90)) for i in range(200)]
+    documents = spark.createDataFrame(made, "doc_id long, source string, text string")
+    mixed = mixing.in_mixed_order(documents).repartitionByRange(12, "doc_id").sortWithinPartitions("text")
+    mixed.write.parquet(f"{scratch}/mixed")
+    files = sorted(f for f in os.listdir(f"{scratch}/mixed") if f.endswith(".parquet"))
+    order = [r.doc_id for f in files for r in spark.read.parquet(f"{scratch}/mixed/{f}").coalesce(1).collect()]
+    read = spark.read.parquet(f"{scratch}/mixed")
+    assert len(files) > 1 and [r.doc_id for r in read.collect()] != order
+    tokens = corpus_pipeline.encode_tokens(spark, read, scratch)
+    assert [r.doc_id for r in tokens.collect()] == order
+    tokens.write.parquet(f"{scratch}/tokens")
+    assert [r.doc_id for r in spark.read.parquet(f"{scratch}/tokens").orderBy("position").collect()] == order
+
+
 def test_empty_tables(spark, documents, labels):
     none = documents.limit(0)
     assert near_copies.simhash_groups(none).count() == 0
