@@ -1,4 +1,4 @@
-"""Which tables fill which: one lineage document per table, and the reach of dropped tables.
+"""Which tables fill which: lineage documents, load order, circles, and what depends on a table.
 
 The lineage snapshot has one row per load job input: ``upstream_gdid`` fills
 ``downstream_gdid``.  Rows repeat, tables can read themselves or each other in
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from catalog_docs.functions.days import previous_day
 from catalog_docs.functions.text import NULL_TEXT
+from catalog_docs.operators.graphs import circles, waves, without_circles
 from catalog_docs.operators.latest import latest_rows
 from catalog_docs.plans.detail import resolve_day
 from catalog_docs.sources.snapshots import open_snapshots
-from catalog_docs.workspace import new_work_dir
+from catalog_docs.workspace import new_work_dir, staged
 
 
 def lineage_links(lineage: DataFrame, day: str) -> DataFrame:
@@ -88,3 +89,67 @@ def dropped_table_impact(spark: SparkSession, source, day: str | None = None) ->
     dropped = tables.where(F.col("p_day") == before).select("gdid").join(today.select("gdid"), "gdid", "left_anti")
     reached = reached_from(lineage_links(snaps.lineage, before), dropped).where("hops > 0")
     return latest_rows(today, keys=["gdid"]).join(reached, "gdid").select("gdid", "table_name", "owner_name", "hops")
+
+
+def _day_links(spark: SparkSession, source, day: str | None) -> tuple[DataFrame, DataFrame]:
+    """The ids of the tables of a day (column ``node``), and its links."""
+    snaps = open_snapshots(spark, source, with_lineage=True)
+    day = resolve_day(snaps, day)
+    tables = snaps.table.where(F.col("p_day") == day).select(F.col("gdid").alias("node")).distinct()
+    return tables, staged(lineage_links(snaps.lineage, day), "lineage-links")
+
+
+def lineage_circles(spark: SparkSession, source, day: str | None = None) -> DataFrame:
+    """Tables of ``day`` that fill each other in circles, which no load schedule can put in order.
+
+    ``group_id`` is the first gdid of the group, and ``tables`` its size.
+    """
+    _, links = _day_links(spark, source, day)
+    found = circles(links)
+    sizes = found.groupBy("circle").agg(F.count(F.lit(1)).alias("tables"))
+    return found.join(sizes, "circle").select(F.col("node").alias("gdid"), F.col("circle").alias("group_id"), "tables")
+
+
+def table_load_order(spark: SparkSession, source, day: str | None = None) -> DataFrame:
+    """The earliest wave in which each table of ``day`` can be loaded, after all tables that it is filled from.
+
+    Tables that fill each other in a circle share a wave.  Ids that only
+    lineage rows name are listed too.
+    """
+    tables, links = _day_links(spark, source, day)
+    groups = staged(circles(links), "circles")
+    order = waves(without_circles(links, groups)).withColumnRenamed("node", "unit")
+    nodes = tables.union(links.select("upstream")).union(links.select("downstream")).distinct()
+    units = nodes.join(groups, "node", "left").withColumn("unit", F.coalesce("circle", "node"))
+    return units.join(order, "unit", "left").select(F.col("node").alias("gdid"), F.coalesce("wave", F.lit(1)).alias("wave"))
+
+
+def downstream_reach(spark: SparkSession, source, day: str | None = None, sketch_bits: int = 12) -> DataFrame:
+    """Estimated number of other tables of ``day`` that depend on each table, directly or through others.
+
+    Each table, or circle of tables, has a sketch of the distinct tables below
+    it.  From the last load wave to the first, it is the union of the sketches
+    one step below.  A sketch takes at most ``2**sketch_bits`` bytes however many
+    tables it counts; 12 bits have a standard error of 1.6 %, and small numbers are exact.
+    """
+    tables, links = _day_links(spark, source, day)
+    groups = staged(circles(links), "circles")
+    units = staged(tables.join(groups, "node", "left").select("node", F.coalesce("circle", "node").alias("unit")), "units")
+    between = staged(without_circles(links, groups), "unit-links")
+    order = staged(waves(between), "unit-waves")
+    placed = staged(between.join(order.select(F.col("node").alias("upstream"), "wave"), "upstream", "left")
+                    .withColumn("wave", F.coalesce("wave", F.lit(1))), "unit-links")
+    own = staged(units.groupBy("unit").agg(F.hll_sketch_agg("node", F.lit(sketch_bits)).alias("sketch")), "own-sketches")
+    root, schema = new_work_dir(spark, "reach"), "unit string, sketch binary"
+    # Units that lead nowhere reach only themselves.
+    ends = own.join(between.select(F.col("upstream").alias("unit")), "unit", "left_anti")
+    ends.write.parquet(f"{root}/wave=0")
+    last = placed.agg(F.max("wave")).first()[0] or 0
+    for wave in range(last, 0, -1):
+        below = placed.where(F.col("wave") == wave).select(F.col("upstream").alias("at"), F.col("downstream").alias("unit"))
+        known = spark.read.schema(schema).parquet(root)
+        reached = below.join(known, "unit").select(F.col("at").alias("unit"), "sketch")
+        itself = own.join(below.select(F.col("at").alias("unit")), "unit", "left_semi")
+        reached.union(itself).groupBy("unit").agg(F.hll_union_agg("sketch").alias("sketch")).write.parquet(f"{root}/wave={wave}")
+    counted = spark.read.schema(schema).parquet(root).select("unit", F.hll_sketch_estimate("sketch").alias("n"))
+    return units.join(counted, "unit").select(F.col("node").alias("gdid"), (F.col("n") - 1).alias("reach"))

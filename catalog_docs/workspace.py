@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -51,3 +51,14 @@ def new_marker(spark: SparkSession, path: str) -> bool:
         if path_exists(spark, path):
             return False
         raise
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder under the shared root, and read again.
+
+    That cuts a long plan: every executor can read the files, so a lost
+    executor costs no more than the task it ran.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
