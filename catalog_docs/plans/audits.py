@@ -242,14 +242,13 @@ def late_snapshot_rows(spark: SparkSession, source, delay_hours: float = 6) -> D
 
 
 def registry_location_audit(spark: SparkSession, source, root: str = DEFAULT_DETAIL_ROOT) -> DataFrame:
-    """Registered detail partitions whose location is not ``root/p_day=<day>`` or a later publication of the day."""
+    """Registered detail partitions whose location is not ``root/p_day=<day>``, compared as exact text.
+
+    A day that was published again lies in a later folder and is listed too.
+    """
     registry = source if isinstance(source, DataFrame) else read_snapshot(spark, str(source), REGISTRY)
     expected = F.concat(F.lit(root.rstrip("/") + "/p_day="), F.col("p_day"))
-    later = F.concat(F.lit(root.rstrip("/") + "/_publications/"), F.regexp_extract("location", r"/_publications/(\d+)/", 1),
-                     F.lit("/detail/p_day="), F.col("p_day"))
-    return registry.select("p_day", "location", expected.alias("expected")).where(
-        ~F.col("location").eqNullSafe(F.col("expected")) & ~F.col("location").eqNullSafe(later)
-    )
+    return registry.select("p_day", "location", expected.alias("expected")).where(~F.col("location").eqNullSafe(F.col("expected")))
 
 
 def detail_count_reconciliation(spark: SparkSession, source, day: str | None = None) -> DataFrame:

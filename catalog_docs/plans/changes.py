@@ -17,7 +17,7 @@ from catalog_docs.functions.days import previous_day, publish_time, validate_day
 from catalog_docs.operators.latest import latest_rows
 from catalog_docs.plans.detail import detail_rows, resolve_day
 from catalog_docs.sources.snapshots import open_snapshots
-from catalog_docs.workspace import new_work_dir
+from catalog_docs.workspace import new_work_dir, newest_version, next_version
 
 IGNORED = ("p_day", "etl_time")
 
@@ -217,30 +217,23 @@ class ResourceIndex:
 
     Each merge writes a new version folder under ``root``.  The newest folder
     that Spark has marked as complete is current, so a stopped merge changes
-    nothing and the next one replaces what it left behind.
+    nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _version(self) -> int:
-        """The newest complete version; 0 only if there is none."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/_SUCCESS")
-        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found), default=0)
-
     def current(self) -> DataFrame:
-        version = self._version()
-        if version == 0:
+        newest = newest_version(self.spark, self.root)
+        if newest is None:
             schema = ", ".join(f"{c} string" for c in INDEX_COLUMNS)
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.root}/version={version}")
+        return self.spark.read.parquet(newest)
 
     def apply(self, detail: DataFrame) -> None:
         """Merge detail rows of any number of days and make the result current."""
-        version = self._version() + 1
-        merge_days(self.current(), detail).write.mode("overwrite").parquet(f"{self.root}/version={version}")
+        merge_days(self.current(), detail).write.parquet(next_version(self.spark, self.root))
 
 
 def resource_index_upsert(spark: SparkSession, source, index_root: str | None = None,

@@ -4,7 +4,7 @@ A streaming aggregation keyed by (source, day) keeps its counts in the
 checkpointed state store, so a restarted query resumes where it stopped and
 no row is counted twice.  The key space is sources times days, so the
 state and each emitted result stay small however many rows arrive; each
-micro-batch replaces the sink folder with the complete current counts.
+micro-batch writes the complete current counts as a new version of the sink.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from catalog_docs.workspace import newest_version, next_version
+
 ARRIVAL_SCHEMA = "source string, p_day string, rows bigint, last_etl_time timestamp_ntz"
 
 
@@ -29,10 +31,10 @@ def arrival_counts(streams: dict[str, DataFrame]) -> DataFrame:
 
 def start_arrival_stream(streams: dict[str, DataFrame], sink: str, checkpoint: str,
                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the arrival counter; the sink folder always holds the complete current counts."""
+    """Start the arrival counter; the newest version under ``sink`` holds the complete current counts."""
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batch.write.parquet(next_version(batch.sparkSession, sink))
 
     writer = (
         arrival_counts(streams).writeStream.outputMode("complete")
@@ -45,4 +47,5 @@ def start_arrival_stream(streams: dict[str, DataFrame], sink: str, checkpoint: s
 
 def read_arrivals(spark: SparkSession, sink: str) -> DataFrame:
     """The counts last written by the arrival stream."""
-    return spark.read.schema(ARRIVAL_SCHEMA).parquet(sink)
+    newest = newest_version(spark, sink)
+    return spark.read.schema(ARRIVAL_SCHEMA).parquet(newest) if newest else spark.createDataFrame([], ARRIVAL_SCHEMA)

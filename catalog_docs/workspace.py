@@ -42,6 +42,21 @@ def paths_like(spark: SparkSession, pattern: str) -> list[str]:
     return [s.getPath().toString() for s in statuses or []]
 
 
+def _versions(spark: SparkSession, root: str, file: str = "") -> list[int]:
+    return sorted(int(p.removesuffix(file).rpartition("=")[2]) for p in paths_like(spark, f"{root.rstrip('/')}/version=*{file}"))
+
+
+def next_version(spark: SparkSession, root: str) -> str:
+    """A folder under ``root`` for the next version of a table; what a stopped write left behind stays as it is."""
+    return f"{root.rstrip('/')}/version={max(_versions(spark, root), default=0) + 1}"
+
+
+def newest_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest version that was written to its end."""
+    complete = _versions(spark, root, "/_SUCCESS")
+    return f"{root.rstrip('/')}/version={complete[-1]}" if complete else None
+
+
 def new_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file; False if it exists, so that of several writers only one gets True."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -218,3 +218,44 @@ def test_a_day_written_twice_holds_the_second_write_only(spark, sf001, scratch):
     location = registry.location_of(day)
     assert location.endswith(f"/_publications/000004/detail/p_day={day}")
     assert rows_of(spark.read.schema(publish.DETAIL_SCHEMA).parquet(location)) == rows_of(resource_detail(spark, sf001, day))
+
+
+def test_days_are_repointed_only_to_folders_that_hold_their_rows(spark, sf001, scratch):
+    root, table = f"{scratch}/detail", "detail_repoint_test"
+    snaps = open_snapshots(spark, sf001)
+    days = ["2024-03-01", "2024-03-02", "2024-03-03", "2024-03-04"]
+    full = resource_detail(spark, sf001, days[0])
+    # One folder holds the documents with other spacing, one lacks a row, one holds a row twice, and one does not exist.
+    spaced = full.withColumn("json_detail", F.regexp_replace("json_detail", '^\\{"data":', '{ "data" : '))
+    publish.write_day_partition(spaced, root, days[0])
+    second = resource_detail(spark, sf001, days[1]).orderBy("gdid")
+    publish.write_day_partition(second.offset(1), root, days[1])
+    third = resource_detail(spark, sf001, days[2]).orderBy("gdid")
+    publish.write_day_partition(third.offset(1).union(third.offset(1).limit(1)), root, days[2])
+    known = spark.createDataFrame(
+        [(d, f"/elsewhere/{d}", None) for d in days] + [("2023-01-01", f"{root}/p_day=2023-01-01", None)],
+        "p_day string, location string, registered_at timestamp_ntz")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} (gdid string, p_day string) USING parquet PARTITIONED BY (p_day) LOCATION '{scratch}/table'")
+    spark.sql(f"ALTER TABLE {table} ADD PARTITION (p_day='{days[0]}') LOCATION '{scratch}/other'")
+    registry = publish.PartitionRegistry.seeded(spark, f"{scratch}/registry", known, table)
+    rows = {r.p_day: tuple(r)[1:] for r in publish.repoint_partitions(spark, snaps, root, registry).collect()}
+    standard = f"{root}/p_day={days[0]}"
+    assert rows == {
+        days[0]: (f"/elsewhere/{days[0]}", standard, True), "2023-01-01": (f"{root}/p_day=2023-01-01",) * 2 + (False,),
+        **{d: (f"/elsewhere/{d}",) * 2 + (False,) for d in days[1:]}}
+    assert registry.location_of(days[0]) == standard
+    assert spark.table(table).where(F.col("p_day") == days[0]).count() == full.count()
+    assert not any(r.repointed for r in publish.repoint_partitions(spark, snaps, root, registry).collect())
+    spark.sql(f"DROP TABLE {table}")
+
+
+def test_days_published_again_are_listed_by_the_location_audit(spark, sf001, scratch):
+    from catalog_docs.plans.audits import registry_location_audit
+
+    root = f"{scratch}/detail"
+    registry = publish.PartitionRegistry(spark, f"{scratch}/registry")
+    for _ in range(2):
+        publish.publish_resource_detail(spark, sf001, "2024-03-01", root, registry)
+    publish.publish_resource_detail(spark, sf001, "2024-03-02", root, registry)
+    assert [r.p_day for r in registry_location_audit(spark, registry.partitions(), root).collect()] == ["2024-03-01"]
