@@ -1,14 +1,19 @@
 """Spread documents over shards that are equal in bytes, tokens and rows at once.
 
-Documents with equal texts form a group that goes to one shard, unless it is
-larger than a small part of a shard; then it is divided.  Small groups are
-bundled by hash.  What is left to place is a bounded list of vectors (bytes,
-tokens, rows), largest first: each goes to the shard whose remaining capacity has
-the largest dot product with it.
+Documents with equal texts form a group that goes to one shard.  Only a group
+that would take more than ``WHOLE_GROUP`` of a shard, in bytes, tokens or rows, is
+divided.  What is left to place is a bounded list of vectors (bytes, tokens,
+rows): larger groups one by one, and smaller ones in bundles.  Each goes to the
+shard whose remaining capacity has the largest dot product with it, largest first.
+
+A null text counts as empty, and all empty texts are one group.  Repeated rows
+belong to the group of their text and each take a slot.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,24 +21,32 @@ from pyspark.sql import functions as F
 from .staging import staged
 
 SHARDS = 8
-#: Bundles for each shard, at least; a group larger than a bundle is divided.
+#: Bundles of small groups for each shard; a group that is larger than a bundle is placed by itself.
 BUNDLES_PER_SHARD = 512
+#: Part of a shard by which tokens and rows may exceed it, so that bytes come out equal.
+SLACK = 0.01
+#: Part of a shard up to which a group stays whole.
+WHOLE_GROUP = 0.25
 
 
 def placed_by_dot_product(vectors: np.ndarray, shards: int) -> np.ndarray:
     """A shard for each row of ``vectors``.
 
     Vectors are scaled so that each dimension adds up to one for each shard.
-    A shard is open to a vector if it has room for it in the first dimension;
-    if none has, the emptiest shard takes it.
+    A shard is open to a vector if it has room for it in the first dimension,
+    and in the others but for ``SLACK``.  If none is, the one with the most room
+    in the first dimension takes it.
     """
     totals = vectors.sum(axis=0)
     sizes = vectors / np.where(totals > 0, totals, 1) * shards
+    slack = np.where(np.arange(vectors.shape[1]) > 0, SLACK, 0)
     room = np.ones((shards, vectors.shape[1]))
     shard_of = np.empty(len(vectors), dtype=int)
-    for i in np.lexsort((np.arange(len(vectors)), -sizes[:, 0])):
-        fits = room[:, 0] >= sizes[i, 0]
-        best = int(np.argmax(np.where(fits, room @ sizes[i], -np.inf))) if fits.any() else int(np.argmax(room[:, 0]))
+    # Vectors that are large in any dimension come first, and the smallest in the first dimension last.
+    large = np.where(sizes.max(axis=1) > SLACK, sizes.max(axis=1), 0)
+    for i in np.lexsort((np.arange(len(vectors)), -sizes[:, 0], -large)):
+        fits = (room + slack >= sizes[i]).all(axis=1)
+        best = int(np.argmax(np.where(fits, room @ sizes[i], -np.inf) if fits.any() else room[:, 0]))
         shard_of[i] = best
         room[best] -= sizes[i]
     return shard_of
@@ -54,24 +67,22 @@ def _measured(documents: DataFrame) -> DataFrame:
 def sharded(measured: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` and ``slot`` (gapless from 0 in each shard) to rows of size, tokens, text_hash, text_crc32 and doc_id."""
     bundles = shards * BUNDLES_PER_SHARD
-    total = measured.agg(F.sum("size")).first()[0] or 1
-    most = max(1, total // bundles)
-    group = ["text_hash", "text_crc32"]
-    large = staged(
-        measured.groupBy(*group).agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).where((F.col("bytes") > most) & (F.col("n") > 1))
-        .select(*[F.col(c).alias(f"_{c}") for c in group], F.ceil(F.col("bytes") / most).alias("_pieces")), "groups",
-    )
+    amounts = [F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("n")]
+    totals = [max(x or 0, 1) for x in measured.agg(*amounts).first()]
+    # At most one group for each bundle and dimension is larger than a bundle, so the list is bounded.
+    share = F.greatest(*[F.col(c) / t for c, t in zip(("bytes", "tokens", "n"), totals)])
+    large = measured.groupBy("text_hash", "text_crc32").agg(*amounts).where(share * bundles > 1).withColumn("share", share * shards)
+    own, first = [], bundles
+    for r in large.orderBy("text_hash", "text_crc32").collect():
+        pieces = 1 if r.n == 1 or r.share <= WHOLE_GROUP else min(r.n, math.ceil(2 * r.share / WHOLE_GROUP))
+        own.append((r.text_hash, r.text_crc32, first, pieces))
+        first += pieces
+    own = staged(measured.sparkSession.createDataFrame(own, "_text_hash long, _text_crc32 long, _first_bundle long, _pieces int"), "groups")
     same = (F.col("text_hash") == F.col("_text_hash")) & (F.col("text_crc32") == F.col("_text_crc32"))
-    bundle = lambda *of: F.pmod(F.xxhash64(*of), F.lit(bundles))
-    own = F.col("size") > most
-    bundled = staged(measured.join(large, same, "left").select(
-        *measured.columns,
-        F.when(F.col("_pieces").isNotNull(), bundle("text_hash", F.pmod(F.xxhash64("doc_id"), F.col("_pieces"))))
-        .when(own, bundle("text_hash", F.lit("long")))
-        .otherwise(bundle("text_hash")).alias("bundle"),
-    ), "bundles")
-    sums = bundled.groupBy("bundle").agg(
-        F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("n")).orderBy("bundle").toPandas()
+    of = lambda key, count: F.pmod(F.xxhash64(key), count)
+    bundle = F.coalesce(F.col("_first_bundle") + of("doc_id", F.col("_pieces")), of("text_hash", F.lit(bundles)))
+    bundled = staged(measured.join(F.broadcast(own), same, "left").select(*measured.columns, bundle.alias("bundle")), "bundles")
+    sums = bundled.groupBy("bundle").agg(*amounts).orderBy("bundle").toPandas()
     shard_of = placed_by_dot_product(sums[["bytes", "tokens", "n"]].to_numpy(dtype=float).reshape(-1, 3), shards)
     sums["shard"] = shard_of
     sums["first"] = sums.groupby("shard")["n"].cumsum() - sums["n"]
