@@ -34,7 +34,7 @@ ANCHOR_BYTES = 64
 SLICE_BYTES = 1 << 20
 #: Anchors with more different segments than this are divided by the content at both ends of their windows.
 CROWDED_ANCHOR = 4096
-#: Bytes of segments in one suffix index.
+#: Bytes of different segments in one suffix index; a larger group is compared string by string.
 INDEX_BYTES = 1 << 21
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -287,29 +287,87 @@ def _cut(length: int):
     return cut
 
 
+def _whole_windows(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each ``length``-byte string in ``data``."""
+    width = 2 * ANCHOR_BYTES
+    hashes = window_hashes(data, width)
+    count = len(data) - length + 1
+    found = hashes[:count]
+    for at in [*range(width, length - width, width), length - width]:
+        found = _scramble(found * _SPREAD + hashes[at : at + count])
+    return found
+
+
 def _match(length: int):
-    """Rows of pieces, sorted by anchor and part, to rows (doc_id, text_hash, start, end) of repeated bytes."""
+    """Rows of pieces, sorted by anchor and part, to rows of repeated bytes.
+
+    Of equal pieces one is indexed.  A group that is still too large for an
+    index is given back as hashes of its ``length``-byte strings instead.
+    """
+
+    def frame_of(rows: list[tuple]) -> pd.DataFrame:
+        found = pd.DataFrame(rows, columns=["doc_id", "text_hash", "start", "end", "window"])
+        return found.astype({"doc_id": "Int64", "window": "Int64"})
 
-    def ranges(held: list[tuple]) -> pd.DataFrame:
-        pieces = [np.frombuffer(x[-1], dtype=np.uint8) for x in held]
-        found = [(held[s][2], held[s][3], held[s][4] + a, held[s][4] + b) for s, a, b in repeated_ranges(pieces, length)]
-        return pd.DataFrame(found, columns=["doc_id", "text_hash", "start", "end"]).astype({"doc_id": "Int64"})
+    def ranges(held: dict[bytes, tuple]) -> pd.DataFrame:
+        places = list(held.values())
+        pieces = [np.frombuffer(piece, dtype=np.uint8) for piece in held]
+        return frame_of([(*places[s][:2], places[s][2] + a, places[s][2] + b, None) for s, a, b in repeated_ranges(pieces, length)])
+
+    def windows(piece: bytes, place: tuple) -> pd.DataFrame:
+        hashes = _whole_windows(np.frombuffer(piece, dtype=np.uint8), length).view(np.int64)
+        starts = place[2] + np.arange(len(hashes))
+        return frame_of([]).reindex(range(len(hashes))).assign(
+            doc_id=pd.array([place[0]] * len(hashes), dtype="Int64"), text_hash=place[1], start=starts, end=starts + length, window=hashes)
 
     def match(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size, last = [], 0, None
+        # Pieces of finished groups that wait to be indexed together, and those of the present group.
+        held, group, copied = {}, {}, []
+        size, group_size, last, too_large = 0, 0, None, False
         for frame in frames:
             frame["doc_id"] = frame["doc_id"].astype("Int64")
-            for row in frame.itertuples(index=False):
-                if size > INDEX_BYTES and row[:2] != last:
-                    yield ranges(held)
-                    held, size = [], 0
-                held.append(tuple(row))
-                size += len(row[-1])
-                last = row[:2]
-        if held:
-            yield ranges(held)
-
-    return match
+            for anchor, part, doc_id, text_hash, start, piece in frame.itertuples(index=False):
+                place = (doc_id, text_hash, start)
+                if (anchor, part) != last:
+                    held |= group
+                    size += group_size
+                    if size > INDEX_BYTES:
+                        yield ranges(held)
+                        held, size = {}, 0
+                    group, group_size, last, too_large = {}, 0, (anchor, part), False
+                if too_large:
+                    yield windows(piece, place)
+                    continue
+                if piece in group:
+                    copied += [(*x, x[2] + len(piece), None) for x in (place, group[piece])]
+                    if len(copied) > 10_000:
+                        yield frame_of(copied)
+                        copied = []
+                    continue
+                group[piece] = place
+                group_size += len(piece)
+                if group_size > INDEX_BYTES:
+                    for known, where in group.items():
+                        yield windows(known, where)
+                    group, group_size, too_large = {}, 0, True
+        yield frame_of(copied)
+        if held or group:
+            yield ranges(held | group)
+
+    return lambda frames: _gathered(match(frames))
+
+
+def _gathered(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``frames`` in fewer, larger ones."""
+    held, size = [], 0
+    for frame in frames:
+        held.append(frame)
+        size += len(frame)
+        if size > 50_000:
+            yield pd.concat(held)
+            held, size = [], 0
+    if held:
+        yield pd.concat(held)
 
 
 def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -341,7 +399,10 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         .repartition("anchor", "part")
         .sortWithinPartitions("anchor", "part")
     )
-    partly = pieces.mapInPandas(_match(length), "doc_id long, text_hash long, start long, end long")
+    matched = staged(pieces.mapInPandas(_match(length), "doc_id long, text_hash long, start long, end long, window long"), "matches")
+    strings = matched.where("window IS NOT NULL")
+    twice = strings.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    partly = matched.where("window IS NULL").union(strings.join(twice, "window").select(*matched.columns)).drop("window")
     return whole.union(partly).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
