@@ -74,5 +74,4 @@ def test_most_articles_are_found_without_markup_that_names_them(spark, sf001):
     marked = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame([(p.page_id, p.url, p.html) for p in pages], SCHEMA)).collect()}
     found = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(plain, SCHEMA)).collect()}
     same = sum(found[i] == text for i, text in marked.items())
-    print("same", same, len(marked))
     assert same >= 0.9 * len(marked)
