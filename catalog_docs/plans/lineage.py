@@ -1,4 +1,4 @@
-"""Which tables fill which: lineage documents, load order, circles, and what depends on a table.
+"""Which tables fill which: lineage documents, load order, circles, what depends on a table, and what can go.
 
 The lineage snapshot has one row per load job input: ``upstream_gdid`` fills
 ``downstream_gdid``.  Rows repeat, tables can read themselves or each other in
@@ -7,14 +7,15 @@ circles, and either end can be missing from the table snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalog_docs.functions.days import previous_day
 from catalog_docs.functions.text import NULL_TEXT
 from catalog_docs.operators.graphs import circles, waves, without_circles
-from catalog_docs.operators.latest import latest_rows
+from catalog_docs.operators.latest import latest_rows, representing_tables
 from catalog_docs.plans.detail import resolve_day
+from catalog_docs.plans.reports import stale_tables
 from catalog_docs.sources.snapshots import open_snapshots
 from catalog_docs.workspace import new_work_dir, staged
 
@@ -153,3 +154,55 @@ def downstream_reach(spark: SparkSession, source, day: str | None = None, sketch
         reached.union(itself).groupBy("unit").agg(F.hll_union_agg("sketch").alias("sketch")).write.parquet(f"{root}/wave={wave}")
     counted = spark.read.schema(schema).parquet(root).select("unit", F.hll_sketch_estimate("sketch").alias("n"))
     return units.join(counted, "unit").select(F.col("node").alias("gdid"), (F.col("n") - 1).alias("reach"))
+
+
+def removable_tables(spark: SparkSession, source, min_idle_days: int = 365, day: str | None = None) -> DataFrame:
+    """Idle tables of ``day`` that no table still in use depends on, at any depth, with the space that they free.
+
+    A table is idle when it has not changed for ``min_idle_days``.
+    """
+    snaps = open_snapshots(spark, source, with_lineage=True)
+    day = resolve_day(snaps, day)
+    tables = representing_tables(snaps.table.where(F.col("p_day") == day), "table_name", "owner_name")
+    idle = staged(stale_tables(spark, snaps, min_idle_days, day).select("gdid"), "idle-tables")
+    in_use = tables.select("gdid").join(idle, "gdid", "left_anti")
+    links = lineage_links(snaps.lineage, day)
+    # Tables in use are where the search starts, so links that lead to them from each other are not needed.
+    upwards = links.select(F.col("downstream").alias("upstream"), F.col("upstream").alias("downstream"))
+    needed = reached_from(upwards.join(in_use.withColumnRenamed("gdid", "downstream"), "downstream", "left_anti"), in_use)
+    return tables.join(idle, "gdid", "left_semi").join(needed, "gdid", "left_anti").select(
+        "gdid", "table_name", "owner_name", F.col("space").alias("bytes"))
+
+
+def versions_held(versions: DataFrame, moments: DataFrame) -> DataFrame:
+    """The latest of ``versions`` (gdid, at, version) at or before each of ``moments`` (gdid, at), if there is one.
+
+    Both are reduced to one row for each id and time before they are sorted
+    together, so repeats and busy tables cost no more than their distinct times.
+    """
+    asked = moments.distinct().withColumn("version", F.lit(None).cast(versions.schema["version"].dataType))
+    times = versions.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)))
+    merged = times.groupBy("gdid", "at").agg(F.max("version").alias("version"), F.max("asked").alias("asked"))
+    held = F.last("version", ignorenulls=True).over(Window.partitionBy("gdid").orderBy("at"))
+    return merged.withColumn("version", held).where("asked and version is not null").select("gdid", "at", "version")
+
+
+def lineage_as_of_load(spark: SparkSession, source) -> DataFrame:
+    """Each lineage row of all days, with the version of both its tables that the catalog held when the row was loaded.
+
+    A version is the latest row of a table loaded at or before that time; of
+    several days loaded at once, the last day counts.
+    """
+    snaps = open_snapshots(spark, source, with_lineage=True)
+    rows = snaps.lineage.select("downstream_gdid", "upstream_gdid", "p_day", "etl_time")
+    version = F.struct("p_day", F.col("etl_time").alias("loaded"), F.col("table_name").alias("name")).alias("version")
+    versions = snaps.table.select("gdid", F.col("etl_time").alias("at"), version)
+    ends = F.explode(F.array("downstream_gdid", "upstream_gdid")).alias("gdid")
+    held = staged(versions_held(versions, rows.select(ends, F.col("etl_time").alias("at")).where("gdid is not null")), "versions-held")
+    for side in ("downstream", "upstream"):
+        known = held.select(F.col("gdid").alias(f"{side}_gdid"), F.col("at").alias("etl_time"), F.col("version").alias(side))
+        rows = rows.join(known, [f"{side}_gdid", "etl_time"], "left")
+    return rows.select(
+        "downstream_gdid", "upstream_gdid", "p_day", "etl_time", F.col("downstream.name").alias("downstream_name"),
+        F.col("downstream.loaded").alias("downstream_loaded"), F.col("upstream.name").alias("upstream_name"),
+        F.col("upstream.loaded").alias("upstream_loaded"))

@@ -13,6 +13,10 @@ T0 = dt.datetime(2024, 3, 1, 1)
 
 WITH_SQL = {
     "dropped_table_impact": (lineage.dropped_table_impact, ["gdid", "table_name", "owner_name", "hops"]),
+    "removable_tables": (lineage.removable_tables, ["gdid", "table_name", "owner_name", "bytes"]),
+    "lineage_as_of_load": (lineage.lineage_as_of_load,
+                           ["downstream_gdid", "upstream_gdid", "p_day", "etl_time", "downstream_name", "downstream_loaded",
+                            "upstream_name", "upstream_loaded"]),
     "columns_from_documents": (listings.columns_from_documents,
                                ["table_gdid", "table_name", "db_name", "position", "col_index", "name", "data_type",
                                 "description", "is_partition"]),
@@ -84,3 +88,17 @@ def test_suggested_comment_is_the_most_common_one(spark):
     none = spark.createDataFrame([], "p_day string")
     found = listings.suggest_column_comments(spark, {"meta_db": none, "meta_table": none, "meta_column": columns}, DAY)
     assert {r.gdid: (r.suggested_comment, r.support) for r in found.collect()} == {"4": ("key", 2), "5": ("key", 2), "11": ("a", 1)}
+
+
+def test_a_version_loaded_later_is_not_held_yet(spark):
+    at = lambda hour: dt.datetime(2024, 3, 1, hour)
+    tables = [("a", BEFORE, at(3), "first"), ("a", BEFORE, at(3), "first"), ("a", DAY, at(3), None), ("a", DAY, at(9), "late"), ("b", DAY, at(5), "b")]
+    links = [("a", "b", DAY, at(5)), ("a", "b", DAY, at(5)), ("a", None, DAY, at(9)), ("b", "a", BEFORE, at(2)), ("far", "a", DAY, at(23))]
+    source = {
+        "meta_table": spark.createDataFrame(tables, "gdid string, p_day string, etl_time timestamp_ntz, table_name string"),
+        "meta_lineage": spark.createDataFrame(links, "downstream_gdid string, upstream_gdid string, p_day string, etl_time timestamp_ntz"),
+    }
+    found = [tuple(r)[:2] + tuple(r)[4:] for r in lineage.lineage_as_of_load(spark, source).collect()]
+    twice = ("a", "b", None, at(3), "b", at(5))
+    want = [twice, twice, ("a", None, "late", at(9), None, None), ("b", "a", None, None, None, None), ("far", "a", None, None, "late", at(9))]
+    assert sorted(found, key=str) == sorted(want, key=str)
