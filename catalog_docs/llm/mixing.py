@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from catalog_docs.workspace import staged
 
-#: Bytes of text in a block.
+#: Bytes of text in a block, and the most blocks of a mixture: a corpus too large for them gets larger blocks.
+#: That bounds the table of turns, which is worked out at once and sent to every task, to a few MB.
 BLOCK_BYTES = 1 << 18
+MOST_BLOCKS = 1 << 18
 #: Slots of a period, unless another number is given; weights are rounded to this many parts.
 PERIOD = 1000
 #: Parts for the order of documents: so many that rounding does not add up to a block in any corpus.
@@ -104,6 +106,7 @@ def interleaved(documents: DataFrame, weights: dict | None = None, block_bytes:
         targets = {k: n**SMOOTHING for k, n in sizes.items()}
     else:
         targets = {k: weights.get(k, min(weights.values())) for k in sizes}
+    block_bytes = max(block_bytes, -(-sum(sizes.values()) // MOST_BLOCKS))
     blocks = {k: -(-n // block_bytes) for k, n in sizes.items()}
     turns = staged(spark.createDataFrame(
         list(_turns(targets, blocks)),
@@ -118,7 +121,7 @@ def interleaved(documents: DataFrame, weights: dict | None = None, block_bytes:
         .join(offsets, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_cell") == F.col("_of_cell")))
         .withColumn("_offset", F.col("_before") + F.col("_upto"))
         .withColumn("_block", F.floor(F.col("_offset") / F.lit(block_bytes)))
-        # A few numbers for each block: far smaller than the documents.
+        # A few numbers for each of at most MOST_BLOCKS blocks, and one more for each source.
         .join(F.broadcast(turns), F.col("source").eqNullSafe(F.col("_turn_source"))
               & (F.floor(F.col("_block") / TURNS_PER_ROW) == F.col("_row_of_turns")))
     )
