@@ -13,11 +13,13 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Most labelled documents that the model is fitted to; they are chosen by a hash of their id.
+#: Most labelled documents that the model is fitted to, chosen by a hash of their id, and the most lines in all of them.
+#: A document with over a hundredth of these lines takes no part in training, so that it can't displace the others.
 TRAINING_DOCUMENTS = 3000
+TRAINING_LINES = 300_000
 #: Every document whose hashed id leaves 0 when divided by this is held out of training.
 HELD_OUT = 5
 GOOD_FROM = 0.3
@@ -109,7 +111,6 @@ def fitted(documents: list[np.ndarray], labels: np.ndarray, rounds: int = 150, r
     share = np.repeat(1.0 / sizes, sizes) / len(sizes)
     links = np.maximum(sizes - 1, 0)
     longest = int(sizes[0])
-    active = [int(np.searchsorted(-sizes, -t, side="left")) for t in range(1, longest + 1)]
     active = [int((sizes > t).sum()) for t in range(longest)]
     moment, spread = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
     for step in range(1, rounds + 1):
@@ -148,20 +149,27 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % HELD_OUT == 0, F.lit(False))
 
 
-def trained(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, float]:
-    """Fit the field to ``most`` documents with a label, held-out ones excepted.
+def trained(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS,
+            lines: int = TRAINING_LINES) -> tuple[np.ndarray, float]:
+    """Fit the field to at most ``most`` documents with a label, held-out ones excepted, and at most ``lines`` lines.
 
     Documents whose labels are missing or disagree are left out.
     """
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("most"))
     chosen = known.where(F.col("label").isNotNull() & (F.col("label") == F.col("most")) & ~held_out())
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id", "label")
+    draw = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = chosen.orderBy(*draw).limit(most).select("doc_id", "label")
+    # The chosen rows are bounded by ``most``, so they can be sent to every task.
+    breaks = F.length(F.regexp_replace("text", "[^\n]+", ""))
+    sizes = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(
+        F.sum(F.coalesce(breaks, F.lit(0)) + 1).alias("size"))
+    upto = F.sum("size").over(Window.orderBy(*draw))
+    chosen = sizes.where(F.col("size") <= lines / 100).withColumn("upto", upto).where(F.col("upto") <= lines).select("doc_id", "label")
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([line_features(t)[0].ravel() for t in texts])
 
-    # The chosen rows are bounded by ``most``, so they can be sent to every task.
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", features("text").alias("lines"))
     found = sorted(rows.collect(), key=lambda r: (r["doc_id"], len(r["lines"])))
     return fitted([np.array(r["lines"]).reshape(-1, FEATURES) for r in found], np.array([r["label"] for r in found]))

@@ -154,6 +154,16 @@ def test_sources_follow_their_exact_targets(spark):
     assert all(abs(n - slot * 0.3) < 1 for n, slot in enumerate(slots))
 
 
+def test_a_larger_corpus_has_larger_blocks_not_more(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 50)
+    for copies in (100, 1000):
+        made = [(i, f"s{i % 3}", "x" * 99) for i in range(copies)]
+        found = mixing.interleaved(spark.createDataFrame(made, "doc_id long, source string, text string"), block_bytes=100)
+        turns = [r.turn for r in found.select("turn").collect()]
+        assert len(turns) == copies and len({t.slot for t in turns}) <= 53
+        assert all(t.release <= t.slot < t.deadline for t in turns)
+
+
 def test_mixing_keeps_every_row(documents, rows):
     assert counted(mixing.in_mixed_order(documents)) == collections.Counter(rows)
     for r in mixing.interleaved(documents, {"s0": 3.0, "s1": 1.0}, block_bytes=500).select("turn.*").collect():
@@ -246,6 +256,26 @@ def test_line_quality_separates_held_out_documents(spark):
     assert 0 <= scores[900] == scores[901] <= 1
 
 
+def test_chances_of_lines_match_all_labellings():
+    draw = np.random.default_rng(3)
+    for count, stay in ((1, 0.7), (5, 1.3), (7, -0.8)):
+        own = draw.normal(size=count)
+        labellings = [[n >> i & 1 for i in range(count)] for n in range(1 << count)]
+        weight = [np.exp(own @ np.array(x) + stay * sum(a == b for a, b in zip(x, x[1:]))) for x in labellings]
+        want = np.array(weight) @ np.array(labellings) / sum(weight)
+        assert np.allclose(line_quality.good_chances(own, stay), want)
+
+
+def test_a_document_of_a_million_lines_takes_no_part_in_training(spark):
+    made = [(i, "a plain line of text\nand one more" if i % 2 else "$$$ !!\n***", i % 2) for i in range(40)]
+    few = spark.createDataFrame(made, "doc_id long, text string, quality int")
+    long = spark.range(90, 96).selectExpr("id doc_id", "repeat('$ $ $\n', 1000000) text", "1 quality")
+    models = [line_quality.trained(df, df.select("doc_id", "quality")) for df in (few, few.union(long))]
+    assert np.allclose(models[0][0], models[1][0]) and models[0][0].any()
+    short = line_quality.trained(few, few.select("doc_id", "quality"), lines=10)
+    assert not short[0].any()
+
+
 def test_byte_pairs_match_the_public_library():
     import tiktoken
 
