@@ -7,12 +7,15 @@ r, an unseen code differs in more than r bits of every one of the m segments, so
 m * (r + 1) bits at least: once the k-th verified distance is smaller, the result
 is complete.
 
-Equal codes are indexed once.  Codes and queries are dealt out in blocks of
-bounded size, each pair of blocks is one task, and the best of all blocks are merged.
+Spark keeps the index in places, one for each segment and the first bits of its
+value.  In each round, the queries that are still open go to the places within
+the radius.  A place first reads its codes and then answers queries as they stream
+by, so no code is copied for the sake of more queries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -24,9 +27,10 @@ from catalog_docs.workspace import staged
 
 BITS = 64
 NEIGHBOURS = 10
-#: Different codes in a block of the index, and different queries that a task answers.
-CODE_BLOCK = 1 << 20
-QUERY_BLOCK = 1 << 12
+#: Different codes that a place of the index holds; those of a fuller place are dealt out over several.
+PLACE_CODES = 1 << 20
+#: Fewest and most bits of a segment's value that name a place, and most bits that are looked up within one.
+FEWEST_PLACE_BITS, LOOKUP_BITS = 3, 22
 #: Codes that are verified at a time.
 CANDIDATES = 1 << 21
 
@@ -48,31 +52,61 @@ def sign_code(vector: Column | str) -> Column:
     return F.when(column.isNotNull(), folded)
 
 
-class SegmentIndex:
-    """Codes listed by the value of each of their segments."""
+class Segments:
+    """How codes are cut: into about as many bits for each segment as it takes to number all codes."""
 
-    def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self.segments = int(np.clip(round(BITS / max(np.log2(max(len(codes), 2)), 1)), 3, 16))
-        edges = [BITS * i // self.segments for i in range(self.segments + 1)]
-        self.shifts = [np.uint64(a) for a in edges[:-1]]
-        self.widths = [b - a for a, b in zip(edges, edges[1:])]
-        self.lists = []
-        for s in range(self.segments):
-            values = self.values(codes, s)
-            self.lists.append((np.argsort(values, kind="stable"), np.searchsorted(np.sort(values), np.arange((1 << self.widths[s]) + 1))))
+    def __init__(self, codes: int):
+        numbered = max(np.log2(max(codes, 2)), 1)
+        self.count = int(np.clip(round(BITS / numbered), 2, 16))
+        edges = [BITS * i // self.count for i in range(self.count + 1)]
+        self.shifts, self.widths = edges[:-1], [b - a for a, b in zip(edges, edges[1:])]
+        crowded = int(np.ceil(numbered - np.log2(PLACE_CODES)))
+        self.place_bits = max(FEWEST_PLACE_BITS, crowded, max(self.widths) - LOOKUP_BITS)
 
     def values(self, codes: np.ndarray, s: int) -> np.ndarray:
-        return ((codes >> self.shifts[s]) & np.uint64((1 << self.widths[s]) - 1)).astype(np.int64)
+        return ((codes >> np.uint64(self.shifts[s])) & np.uint64((1 << self.widths[s]) - 1)).astype(np.int64)
 
-    def met(self, queries: np.ndarray, s: int, radius: int):
-        """(query number, code number) of all codes that differ in ``radius`` bits of segment ``s``, in parts."""
-        flips = np.array([sum(1 << i for i in c) for c in combinations(range(self.widths[s]), radius)], dtype=np.int64)
-        order, starts = self.lists[s]
-        step = max(1, CANDIDATES // max(1, len(flips)))
+    def places(self, code: str) -> Column:
+        """The place of a code in each segment: ``segment`` and the first bits of its value as ``prefix``."""
+        prefix = [F.shiftrightunsigned(code, shift + width - self.place_bits).bitwiseAND(F.lit((1 << self.place_bits) - 1))
+                  for shift, width in zip(self.shifts, self.widths)]
+        return F.array(*[F.struct(F.lit(s).alias("segment"), p.cast("int").alias("prefix")) for s, p in enumerate(prefix)])
+
+    def is_first_meeting(self, queries: np.ndarray, codes: np.ndarray, s: int, radius: int) -> np.ndarray:
+        """Whether segment ``s`` is the first with the smallest difference, so that each pair counts once."""
+        first = np.ones(len(queries), dtype=bool)
+        for other in range(self.count):
+            if other != s:
+                differ = np.bitwise_count(self.values(queries, other) ^ self.values(codes, other))
+                first &= differ > radius if other < s else differ >= radius
+        return first
+
+
+def flips(width: int, radius: int) -> np.ndarray:
+    """All numbers of ``width`` bits of which ``radius`` are set."""
+    return np.array([sum(1 << i for i in c) for c in combinations(range(width), radius)], dtype=np.int64)
+
+
+class Place:
+    """Codes that share the first bits of a segment, listed by its other bits."""
+
+    def __init__(self, segments: Segments, s: int, codes: np.ndarray, first: np.ndarray):
+        self.segments, self.s, self.codes, self.first = segments, s, codes, first
+        self.width = segments.widths[s] - segments.place_bits
+        values = self.rest(codes)
+        self.order = np.argsort(values, kind="stable")
+        self.starts = np.searchsorted(values[self.order], np.arange((1 << self.width) + 1))
+
+    def rest(self, codes: np.ndarray) -> np.ndarray:
+        return self.segments.values(codes, self.s) & ((1 << self.width) - 1)
+
+    def met(self, queries: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(query number, code number) of all codes that differ in ``radius`` of the other bits, in parts."""
+        changes = flips(self.width, radius)
+        step = max(1, CANDIDATES // max(1, len(changes)))
         for at in range(0, len(queries), step):
-            probes = (self.values(queries[at : at + step], s)[:, None] ^ flips).ravel()
-            sizes = starts[probes + 1] - starts[probes]
+            probes = (self.rest(queries[at : at + step])[:, None] ^ changes).ravel()
+            sizes = self.starts[probes + 1] - self.starts[probes]
             some = np.flatnonzero(sizes)
             upto = np.cumsum(sizes[some])
             cuts = np.searchsorted(upto, np.arange(CANDIDATES, (upto[-1] if len(upto) else 0) + CANDIDATES, CANDIDATES), side="left") + 1
@@ -80,46 +114,65 @@ class SegmentIndex:
                 if len(part):
                     n = sizes[part]
                     within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                    yield np.repeat(part // len(flips) + at, n), order[np.repeat(starts[probes[part]], n) + within]
+                    yield np.repeat(part // len(changes) + at, n), self.order[np.repeat(self.starts[probes[part]], n) + within]
 
-    def is_first_meeting(self, queries: np.ndarray, codes: np.ndarray, s: int, radius: int) -> np.ndarray:
-        """Whether segment ``s`` is the first with the smallest difference, so that each pair counts once."""
-        first = np.ones(len(queries), dtype=bool)
-        for other in range(self.segments):
-            if other != s:
-                differ = np.bitwise_count(self.values(queries, other) ^ self.values(codes, other))
-                first &= differ > radius if other < s else differ >= radius
-        return first
+    def nearest(self, asked: pd.DataFrame, radius: int, k: int) -> pd.DataFrame:
+        """The ``k`` nearest codes first met at ``radius``, for queries with ``code``, ``bound`` and ``beyond``.
 
-    def nearest(self, queries: np.ndarray, k: int, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query number, code number and distance of the ``k`` nearest codes; ``order`` decides ties."""
+        ``beyond`` is in how many bits a query differs from the first bits of the place.
+        """
+        queries, bound, beyond = asked["code"].to_numpy().view(np.uint64), asked["bound"].to_numpy(), asked["beyond"].to_numpy()
         best = [np.empty(0, dtype=np.int64)] * 3
-        bound = np.full(len(queries), BITS, dtype=np.int64)
-        pending = np.arange(len(queries))
-        for radius in range(max(self.widths) + 1):
-            found = [best]
-            for s in range(self.segments):
-                if radius > self.widths[s]:
-                    continue
-                for q, c in self.met(queries[pending], s, radius):
-                    q = pending[q]
-                    distance = np.bitwise_count(queries[q] ^ self.codes[c]).astype(np.int64)
-                    near = np.flatnonzero(distance <= bound[q])
-                    near = near[self.is_first_meeting(queries[q[near]], self.codes[c[near]], s, radius)]
-                    found.append([q[near], c[near], distance[near]])
-            q, c, distance = (np.concatenate(x) for x in zip(*found))
-            by = np.lexsort((order[c], distance, q))
-            q, c, distance = q[by], c[by], distance[by]
-            place = np.arange(len(q)) - np.searchsorted(q, q)
-            best = [x[place < k] for x in (q, c, distance)]
-            last = place == min(k, len(self.codes)) - 1
-            bound[q[last]] = distance[last]
-            covered = np.zeros(len(queries), dtype=bool)
-            covered[q[last]] = distance[last] < self.segments * (radius + 1)
-            pending = pending[~covered[pending]]
-            if not len(pending):
-                break
-        return tuple(best)
+        for away in np.unique(beyond):
+            if radius - away > self.width:
+                continue
+            own = np.flatnonzero(beyond == away)
+            for q, c in self.met(queries[own], int(radius - away)):
+                q = own[q]
+                distance = np.bitwise_count(queries[q] ^ self.codes[c]).astype(np.int64)
+                near = np.flatnonzero(distance <= bound[q])
+                near = near[self.segments.is_first_meeting(queries[q[near]], self.codes[c[near]], self.s, radius)]
+                q, c, distance = (np.concatenate(x) for x in zip(best, (q[near], c[near], distance[near])))
+                by = np.lexsort((self.first[c], distance, q))
+                by = by[np.arange(len(q)) - np.searchsorted(q[by], q[by]) < k]
+                best = [x[by] for x in (q, c, distance)]
+        q, c, distance = best
+        return pd.DataFrame({"asked": queries[q].view(np.int64), "code": self.codes[c].view(np.int64), "first": self.first[c], "distance": distance})
+
+
+def first_met(placed: DataFrame, asked: DataFrame, segments: Segments, radius: int, k: int) -> DataFrame:
+    """For each of ``asked`` (code, bound), near codes whose nearest segment differs in ``radius`` bits.
+
+    ``placed`` has the index: ``code``, ``first``, ``segment``, ``prefix`` and ``part``, and ``parts`` of its place.
+    """
+    place = ["segment", "prefix", "part"]
+    changes = F.explode(F.array(*[F.struct(F.lit(int(x)).alias("change"), F.lit(n).alias("beyond"))
+                                  for n in range(min(radius, segments.place_bits) + 1) for x in flips(segments.place_bits, n)]))
+    sent = asked.select("code", "bound", F.explode(segments.places("code")).alias("at")).select("code", "bound", "at", changes.alias("to")).select(
+        "code", "bound", "to.beyond", "at.segment", F.col("at.prefix").bitwiseXOR(F.col("to.change")).alias("prefix"))
+    # Only places with more than PLACE_CODES codes are divided, so there are few of them.
+    divided = F.broadcast(placed.where("parts > 1").select("segment", "prefix", "parts").distinct())
+    sent = sent.join(divided, ["segment", "prefix"], "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
+    codes = placed.select(*place, F.lit(False).alias("asks"), "code", "first", F.lit(0).alias("bound"), F.lit(0).alias("beyond"))
+    rows = codes.union(sent.select(*place, F.lit(True), "code", F.lit(0).cast("long"), "bound", "beyond"))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        here, held, index = None, [], None
+        for batch in batches:
+            for at, group in batch.groupby(place, sort=False):
+                if at != here:
+                    here, held, index = at, [], None
+                asks = group["asks"].to_numpy()
+                if not asks.all():
+                    held.append(group.loc[~asks, ["code", "first"]])
+                if asks.any() and held:
+                    if index is None:
+                        own = pd.concat(held)
+                        index = Place(segments, int(at[0]), own["code"].to_numpy().view(np.uint64), own["first"].to_numpy())
+                    yield index.nearest(group[asks], radius, k)
+
+    return rows.repartition(*place).sortWithinPartitions(*place, "asks").mapInPandas(search, "asked long, code long, first long, distance long")
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -133,23 +186,28 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
     first_ids = codes.where(whole).distinct().withColumn("nth", F.row_number().over(by_id)).where(F.col("nth") <= k + 1)
     index = staged(first_ids.groupBy("code").agg(F.array_sort(F.collect_list("id")).alias("ids")), "codes")
     asked = staged(queries.where(whole).select("id", "code").distinct(), "queries")
-    wanted = asked.select("code").distinct()
-    code_blocks, query_blocks = (-(-max(1, df.count()) // size) for df, size in ((index, CODE_BLOCK), (wanted, QUERY_BLOCK)))
-    deal = lambda n: F.pmod(F.xxhash64("code"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = index.select("code", F.get("ids", 0).alias("first"), deal(code_blocks).alias("code_block"), every(query_blocks).alias("query_block"))
-    right = wanted.select("code", deal(query_blocks).alias("query_block"), every(code_blocks).alias("code_block"))
-
-    def search(block: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
-        own, asked_codes = (x["code"].to_numpy().view(np.uint64) for x in (block, questions))
-        if not len(own) or not len(asked_codes):
-            return pd.DataFrame({"asked": [], "code": [], "distance": []}).astype("int64")
-        q, c, distance = SegmentIndex(own).nearest(asked_codes, k + 1, block["first"].to_numpy())
-        return pd.DataFrame({"asked": questions["code"].to_numpy()[q], "code": block["code"].to_numpy()[c], "distance": distance})
-
-    pairs = ["code_block", "query_block"]
-    met = left.groupBy(*pairs).cogroup(right.groupBy(*pairs)).applyInPandas(search, "asked long, code long, distance long")
-    each = met.join(index, "code").select("asked", "distance", F.explode("ids").alias("id"))
+    different = index.count()
+    segments, wanted = Segments(different), min(k + 1, different)
+
+    placed = index.select("code", F.get("ids", 0).alias("first"), F.explode(segments.places("code")).alias("at")).select("code", "first", "at.*")
+    full = placed.groupBy("segment", "prefix").agg(F.ceil(F.count(F.lit(1)) / PLACE_CODES).cast("int").alias("parts")).where("parts > 1")
+    placed = placed.join(F.broadcast(full), ["segment", "prefix"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    placed = staged(placed.withColumn("part", F.pmod(F.xxhash64("code"), F.col("parts")).cast("int")), "places")
+
+    waiting = asked.select("code", F.lit(BITS).alias("bound")).distinct()
+    best = None
+    nth = F.row_number().over(Window.partitionBy("asked").orderBy("distance", "first"))
+    for radius in range(max(segments.widths) + 1):
+        found = first_met(placed, waiting, segments, radius, k + 1)
+        found = found if best is None else best.drop("nth").union(found)
+        best = staged(found.withColumn("nth", nth).where(F.col("nth") <= k + 1), "nearest")
+        last = best.where(F.col("nth") == wanted).select(F.col("asked").alias("code"), F.col("distance").cast("int").alias("kth"))
+        waiting = staged(waiting.join(last, "code", "left").where(F.col("kth").isNull() | (F.col("kth") >= segments.count * (radius + 1)))
+                         .select("code", F.coalesce("kth", "bound").alias("bound")), "waiting")
+        if waiting.isEmpty():
+            break
+
+    each = best.join(index, "code").select("asked", "distance", F.explode("ids").alias("id"))
     nth = F.row_number().over(Window.partitionBy("asked").orderBy("distance", "id"))
     closest = each.withColumn("nth", nth).where(F.col("nth") <= k + 1).groupBy("asked").agg(
         F.array_sort(F.collect_list(F.struct("distance", "id"))).alias("near"))

@@ -234,9 +234,13 @@ def test_forms_and_articles_of_others_are_no_main_text():
     assert main_text.main_text(main_text.text_lines(page), []) == "The whole story"
 
 
-def test_nearest_codes_match_brute_force(spark):
+@pytest.mark.parametrize("place_codes", [binary_search.PLACE_CODES, 20])
+def test_nearest_codes_match_brute_force(spark, monkeypatch, place_codes):
+    monkeypatch.setattr(binary_search, "PLACE_CODES", place_codes)
     draw = np.random.default_rng(2)
     codes = [(i, int(x)) for i, x in enumerate(draw.integers(-(2**63), 2**63 - 1, 400))] + [(500 + i, 7) for i in range(30)] + [(None, 1), (900, None)]
+    # Many different codes that share their first bits.
+    codes += [(1000 + i, int(x)) for i, x in enumerate(draw.integers(0, 2**20, 200))]
     df = spark.createDataFrame(codes, "id long, code long")
     found = collections.defaultdict(list)
     for r in binary_search.nearest_codes(df, df.where("id % 20 = 0"), k=5).orderBy("rank").collect():
