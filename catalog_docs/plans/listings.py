@@ -22,7 +22,8 @@ def listed_columns(detail: DataFrame) -> DataFrame:
     An entry is a partition column if the document's partition list has an
     equal one.  Both lists are laid out as rows and meet by content, so a very
     wide table is spread over tasks and its lists are never compared with each
-    other entry by entry.
+    other entry by entry.  Rows of entries carry no text of the document, which
+    would be copied for each of them.
     """
     document = F.from_json("json_detail", "data struct<database:string,columns:string,partitions:string>", _WHOLE)["data"]
     tables = detail.where(F.col("resource_type") == "table").select(
@@ -33,9 +34,10 @@ def listed_columns(detail: DataFrame) -> DataFrame:
     # Entries of the partition list have position 0.
     entries = F.concat(
         F.transform(columns, lambda x, i: F.struct((i + 1).alias("position"), x.alias("entry"))),
-        F.transform(F.array_distinct(partitions), lambda x: F.struct(F.lit(0).alias("position"), x.alias("entry"))),
+        F.transform(partitions, lambda x: F.struct(F.lit(0).alias("position"), x.alias("entry"))),
     )
-    rows = tables.select("table_gdid", "table_name", F.col("data.database").alias("db_name"), "document", F.explode(entries).alias("x"))
+    lists = tables.select("table_gdid", "table_name", F.col("data.database").alias("db_name"), "document", entries.alias("entries"))
+    rows = lists.select("table_gdid", "table_name", "db_name", "document", F.explode("entries").alias("x"))
     rows = rows.select("table_gdid", "table_name", "db_name", "document", "x.position", "x.entry.*")
     equal = Window.partitionBy("table_gdid", "document", *DESCRIPTOR_FIELDS)
     return rows.withColumn("is_partition", F.min("position").over(equal) == 0).where("position > 0").drop("document")

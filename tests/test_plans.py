@@ -6,6 +6,7 @@ import pytest
 
 from catalog_docs.plans import audits, reports
 from catalog_docs.plans.detail import resource_detail
+from catalog_docs.plans.listings import columns_from_documents
 
 
 def _plan(df) -> str:
@@ -39,6 +40,13 @@ def test_detail_plan_scales(spark, sf001, no_broadcast):
     assert plan.count("BroadcastExchange") == 1 and len(re.findall(r" Exchange ", plan)) == 4
 
 
+def test_listed_columns_carry_no_document_text(spark, sf001):
+    plan = _plan(columns_from_documents(spark, sf001, "2024-03-03"))
+    carried = re.search(r"Generate explode\(.*\), \[([^\]]*)\], false", plan)[1]
+    assert re.sub(r"#\d+L?", "", carried) == "table_gdid, table_name, db_name, document"
+    assert "array_distinct" not in plan
+
+
 def test_representing_row_is_an_aggregate_not_a_window(spark, sf001, no_broadcast):
     plan = _plan(reports.storage_by_database(spark, sf001, "2024-03-03"))
     assert "Window" not in plan and "max_by" in plan.lower()
