@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from catalog_docs.operators.overlaps import overlap_groups
+from catalog_docs.operators.overlaps import meeting_points, overlap_groups
 from catalog_docs.plans import expected_sql, similar_tables
 from tests.oracle import assert_same, duck
 
@@ -45,6 +45,25 @@ def test_groups_of_random_sets(spark, least):
     assert {tuple(r) for r in found.collect()} == _plain_groups(sets, least)
 
 
+def test_groups_of_small_and_large_sets(spark):
+    # Sizes around the one from which sets meet in single members.
+    pick = random.Random(5)
+    base = [f"m{i:02}" for i in range(70)]
+    sets = {f"s{i:02}": set(pick.sample(base[:size], size - pick.randrange(9))) | {f"own{i}"}
+            for i, size in enumerate([10, 14, 20, 26, 30, 34, 40, 46, 48, 50, 54, 60, 70] * 2)}
+    rows = [(i, m) for i, members in sets.items() for m in members]
+    found = overlap_groups(spark.createDataFrame(rows, "id string, member string"), 0.9)
+    assert {tuple(r) for r in found.collect()} == _plain_groups(sets, 0.9)
+
+
+def test_sets_that_share_one_rare_member_do_not_meet(spark):
+    # Each name is in 20 sets, and no two sets share more than one.
+    rows = [(f"s{a}-{b}", f"{a * k + b * (k > 0) + (k == 0) * a}/{k}") for a in range(20) for b in range(20) for k in range(6)]
+    members = spark.createDataFrame(rows, "id string, member string").distinct()
+    sizes = members.groupBy("id").count().withColumnRenamed("count", "size")
+    assert meeting_points(members, sizes, 0.6).groupBy("point").count().where("count > 1").isEmpty()
+
+
 def _plain_matches(old, new, least):
     pairs = sorted((-_overlap(a, b), i, j) for i, a in old.items() for j, b in new.items() if _overlap(a, b) >= least)
     matched, taken = set(), set()
