@@ -137,9 +137,12 @@ def column_lists_json(descriptors: DataFrame) -> DataFrame:
     )
 
 
-def lists_for_tables(descriptors: DataFrame, tables: DataFrame) -> DataFrame:
+def lists_for_tables(descriptors: DataFrame, tables: DataFrame, only_these: bool = False) -> DataFrame:
     """``column_lists_json`` for the tables of each day.
 
+    With ``only_these``, lists of other keys are not built; this pays if
+    ``tables`` leaves out many tables of the days in ``descriptors``.
+
     Column rows without a table key all share the key ``NULL``.  They are
     dropped before any shuffle, except on days when a table has this key too.
     The list of these days is broadcast; it has one row for each day at most.
@@ -147,6 +150,8 @@ def lists_for_tables(descriptors: DataFrame, tables: DataFrame) -> DataFrame:
     days = tables.where(text_of(tables, "gdid") == NULL_TEXT).select("p_day", F.lit(True).alias("_has_null_key")).distinct()
     marked = descriptors.join(F.broadcast(days), "p_day", "left")
     wanted = marked.where((F.col("table_key") != NULL_TEXT) | F.col("_has_null_key").isNotNull())
+    if only_these:
+        wanted = wanted.join(tables.select("p_day", text_of(tables, "gdid").alias("table_key")), ["p_day", "table_key"], "left_semi")
     return column_lists_json(wanted.drop("_has_null_key"))
 
 

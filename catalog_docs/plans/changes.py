@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalog_docs.functions.days import previous_day, publish_time, validate_day, wall_clock
+from catalog_docs.functions.text import text_of
+from catalog_docs.operators.documents import column_documents, db_documents, table_documents
 from catalog_docs.operators.latest import latest_rows
-from catalog_docs.plans.detail import detail_rows, resolve_day
-from catalog_docs.sources.snapshots import open_snapshots
+from catalog_docs.operators.nesting import attach_columns, column_descriptors, lists_for_tables
+from catalog_docs.plans.detail import detail_rows, resolve_day, union_resources
+from catalog_docs.sources.snapshots import Snapshots, open_snapshots
 from catalog_docs.workspace import new_work_dir, newest_version, next_version
 
 IGNORED = ("p_day", "etl_time")
@@ -202,6 +205,11 @@ def merge_days(index: DataFrame, detail: DataFrame) -> DataFrame:
     winners = detail.groupBy("resource_type", "gdid").agg(
         F.max_by(F.struct(*_DOC_FIELDS, F.col("p_day").alias("last_seen")), F.struct("p_day", "etl_time")).alias("_w")
     ).select("resource_type", "gdid", *[F.col("_w")[c].alias(c) for c in (*_DOC_FIELDS, "last_seen")])
+    return _merged(index, winners)
+
+
+def _merged(index: DataFrame, winners: DataFrame) -> DataFrame:
+    """``index`` with ``winners``, one row for each resource, where they are as new or newer."""
     cur = index.alias("cur")
     new = winners.alias("new")
     same_key = (F.col("cur.resource_type") == F.col("new.resource_type")) & (F.col("cur.gdid") == F.col("new.gdid"))
@@ -212,6 +220,22 @@ def merge_days(index: DataFrame, detail: DataFrame) -> DataFrame:
     return joined.select(*[F.when(take_new, F.col(f"new.{c}")).otherwise(F.col(f"cur.{c}")).alias(c) for c in INDEX_COLUMNS])
 
 
+def newest_documents(snaps: Snapshots) -> DataFrame:
+    """One index row for each resource of ``snaps``, from its latest-loaded row of its newest day.
+
+    Rows are chosen before their documents are built.  The document of a wide
+    table is very large, so no task has to hold those of several days.
+    """
+    newest = []
+    for df in snaps.by_name().values():
+        keyed = df.withColumns({"_key": text_of(df, "gdid"), "_at": F.struct("p_day", "etl_time")})
+        newest.append(latest_rows(keyed, keys=["_key"], order="_at").select(*df.columns))
+    dbs, tables, columns = newest
+    lists = lists_for_tables(column_descriptors(snaps.column), tables, only_these=True)
+    detail = union_resources(db_documents(dbs), table_documents(attach_columns(tables, lists)), column_documents(columns))
+    return detail.withColumnRenamed("p_day", "last_seen").select(*INDEX_COLUMNS)
+
+
 class ResourceIndex:
     """A persistent current-state index of detail documents, one row per resource.
 
@@ -235,6 +259,13 @@ class ResourceIndex:
         """Merge detail rows of any number of days and make the result current."""
         merge_days(self.current(), detail).write.parquet(next_version(self.spark, self.root))
 
+    def apply_snapshots(self, snaps: Snapshots) -> None:
+        """Like ``apply`` with the detail rows of ``snaps``, but builds only the documents that can win."""
+        rows = newest_documents(snaps)
+        if newest_version(self.spark, self.root) is not None:
+            rows = _merged(self.current(), rows)
+        rows.write.parquet(next_version(self.spark, self.root))
+
 
 def resource_index_upsert(spark: SparkSession, source, index_root: str | None = None,
                           days: list[str] | None = None) -> DataFrame:
@@ -243,7 +274,7 @@ def resource_index_upsert(spark: SparkSession, source, index_root: str | None =
     if days is not None:
         snaps = snaps.where(F.col("p_day").isin([validate_day(d) for d in days]))
     index = ResourceIndex(spark, index_root or new_work_dir(spark, "resource_index"))
-    index.apply(detail_rows(snaps, extra=("etl_time",)))
+    index.apply_snapshots(snaps)
     return index.current()
 
 

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from catalog_docs.plans import audits, reports
+from catalog_docs.plans.changes import newest_documents
 from catalog_docs.plans.detail import resource_detail
 from catalog_docs.plans.listings import columns_from_documents
+from catalog_docs.sources.snapshots import open_snapshots
 
 
 def _plan(df) -> str:
@@ -47,6 +49,13 @@ def test_listed_columns_carry_no_document_text(spark, sf001):
     assert "array_distinct" not in plan
 
 
+def test_index_rows_are_chosen_before_documents_are_built(spark, sf001, no_broadcast):
+    plan = _plan(newest_documents(open_snapshots(spark, sf001).checked()))
+    chosen = [line for line in plan.split("\n") if "max_by" in line]
+    assert chosen and not any("to_json" in line or "json_detail" in line for line in chosen)
+    assert plan.count("LeftSemi") == 1
+
+
 def test_representing_row_is_an_aggregate_not_a_window(spark, sf001, no_broadcast):
     plan = _plan(reports.storage_by_database(spark, sf001, "2024-03-03"))
     assert "Window" not in plan and "max_by" in plan.lower()
