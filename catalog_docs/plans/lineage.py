@@ -125,6 +125,16 @@ def table_load_order(spark: SparkSession, source, day: str | None = None) -> Dat
     return units.join(order, "unit", "left").select(F.col("node").alias("gdid"), F.coalesce("wave", F.lit(1)).alias("wave"))
 
 
+def sketches_below(below: DataFrame, known: DataFrame) -> DataFrame:
+    """``unit`` and ``sketch``: for each link of ``below`` (``at``, ``unit``), what ``known`` has of the unit one step below.
+
+    Sketches take far more memory than their compressed files, so they are
+    merged with the links; only ids may be copied to every machine.
+    """
+    needed = known.join(below.select("unit").distinct(), "unit", "left_semi").hint("merge")
+    return below.join(needed, "unit").select(F.col("at").alias("unit"), "sketch")
+
+
 def downstream_reach(spark: SparkSession, source, day: str | None = None, sketch_bits: int = 12) -> DataFrame:
     """Estimated number of other tables of ``day`` that depend on each table, directly or through others.
 
@@ -149,7 +159,7 @@ def downstream_reach(spark: SparkSession, source, day: str | None = None, sketch
     for wave in range(last, 0, -1):
         below = placed.where(F.col("wave") == wave).select(F.col("upstream").alias("at"), F.col("downstream").alias("unit"))
         known = spark.read.schema(schema).parquet(root)
-        reached = below.join(known, "unit").select(F.col("at").alias("unit"), "sketch")
+        reached = sketches_below(below, known)
         itself = own.join(below.select(F.col("at").alias("unit")), "unit", "left_semi")
         reached.union(itself).groupBy("unit").agg(F.hll_union_agg("sketch").alias("sketch")).write.parquet(f"{root}/wave={wave}")
     counted = spark.read.schema(schema).parquet(root).select("unit", F.hll_sketch_estimate("sketch").alias("n"))

@@ -7,6 +7,7 @@ import pytest
 
 from catalog_docs.operators import graphs
 from catalog_docs.plans import expected_sql, lineage
+from catalog_docs.workspace import staged
 from tests.oracle import assert_same, duck
 
 
@@ -76,6 +77,15 @@ def test_lineage_matches_expected_sql(spark, data_root, name, size):
     assert_same(getattr(lineage, name)(spark, root), root, expected_sql(name), columns)
 
 
+def test_sketches_are_not_copied_to_every_machine(spark):
+    below = staged(spark.createDataFrame([("a", "b"), ("a", "c")], "at string, unit string"), "below")
+    known = staged(spark.createDataFrame([("b", b"1"), ("c", b"2"), ("d", b"3")], "unit string, sketch binary"), "known")
+    found = lineage.sketches_below(below, known)
+    assert sorted((r.unit, bytes(r.sketch)) for r in found.collect()) == [("a", b"1"), ("a", b"2")]
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line and "LeftSemi" not in line]
+
+
 def test_reach_is_within_a_tenth(spark, data_root):
     root = str(data_root / "sf0.01")
     run = "p_day = (SELECT max(p_day) FROM meta_table)"
