@@ -8,16 +8,11 @@ and checksums reach the driver.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from catalog_docs.workspace import new_work_dir, staged
 
-#: Steps taken for each write: fewer writes, but a step may be done in vain.
-STEPS = 3
-
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
@@ -75,32 +70,36 @@ def _counted(df: DataFrame, purpose: str) -> tuple[DataFrame, int]:
 def _between_circles(links: DataFrame) -> DataFrame:
     """The links that lie on a circle or on a path from one circle to another."""
     links, size = _counted(links, "circle-links")
-    for source, target in (("upstream", "downstream"), ("downstream", "upstream")):
-        before = None
-        while size and size != before:
-            # What nothing leads to is on no circle.
-            for _ in range(STEPS):
-                links = links.join(links.select(F.col(target).alias(source)).distinct(), source, "left_semi")
-            before = size
-            links, size = _counted(links.select("upstream", "downstream"), "circle-links")
+    before = None
+    while size and size != before:
+        # What nothing leads to, and what leads nowhere, is on no circle.
+        for source, target in (("upstream", "downstream"), ("downstream", "upstream")):
+            links = links.join(links.select(F.col(target).alias(source)).distinct(), source, "left_semi")
+        before = size
+        links, size = _counted(links.select("upstream", "downstream"), "circle-links")
     return links
 
 
 def _smallest_ancestor(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node that leads to it in any number of steps; a node leads to itself."""
+    """``node`` and ``root``, the smallest node that leads to it in any number of steps; a node leads to itself.
+
+    In each round a node takes over what is known of its root, and then of the
+    nodes just before it, so that most long paths need few rounds.
+    """
     nodes = links.select(F.col("upstream").alias("node")).union(links.select("downstream")).distinct()
-    roots = staged(nodes.select("node", F.col("node").alias("root"), F.col("node").alias("before")), "circle-roots")
+    roots = staged(nodes.select("node", F.col("node").alias("root")), "circle-roots")
     moved = True
     while moved:
-        start = roots.select("node", "root", F.col("root").alias("before"))
-        roots = start
-        for _ in range(STEPS):
-            passed = links.join(roots, F.col("upstream") == F.col("node")).select(F.col("downstream").alias("node"), "root", F.lit(None).alias("before"))
-            roots = roots.union(passed).groupBy("node").agg(F.min("root").alias("root"), F.max("before").alias("before"))
+        # Only roots that have a smaller one themselves: many nodes share a root, so these are few.
+        smaller = roots.where("root < node").select(F.col("node").alias("root"), F.col("root").alias("next"))
+        smaller = smaller.join(roots.select("root").distinct(), "root", "left_semi")
+        near = roots.join(smaller, "root", "left").select("node", F.coalesce("next", "root").alias("root"), F.col("root").alias("before"))
+        passed = links.join(near, F.col("upstream") == F.col("node")).select(F.col("downstream").alias("node"), "root", F.lit(None).alias("before"))
+        found = near.union(passed).groupBy("node").agg(F.min("root").alias("root"), F.max("before").alias("before"))
         moving = Observation()
-        roots = staged(roots.observe(moving, F.count_if(F.col("root") != F.col("before")).alias("rows")), "circle-roots")
+        roots = staged(found.observe(moving, F.count_if(F.col("root") != F.col("before")).alias("rows")).select("node", "root"), "circle-roots")
         moved = moving.get["rows"] > 0
-    return roots.select("node", "root")
+    return roots
 
 
 def circles(links: DataFrame) -> DataFrame:
@@ -110,15 +109,14 @@ def circles(links: DataFrame) -> DataFrame:
     themselves are in no group.
 
     Links outside all circles go first.  Then every node learns the smallest
-    node that leads to it, and the search goes back from each such root among the
-    nodes that have it: those it meets are its circle.  They are taken out, and
-    what is left is searched again.
+    node that leads to it, its root.  Among nodes of one root, those that lead
+    back to it are its circle.  They are taken out, and what is left is searched again.
     """
     spark = links.sparkSession
     node_type = links.schema["upstream"].dataType.simpleString()
     root = new_work_dir(spark, "circles")
     schema = f"node {node_type}, circle {node_type}"
-    spark.createDataFrame([], schema).write.parquet(f"{root}/part=0")
+    links.where("false").select(F.col("upstream").alias("node"), F.col("upstream").alias("circle")).write.parquet(f"{root}/part=0")
     part = 0
     links = _between_circles(links.where("upstream <> downstream").distinct())
     while not links.isEmpty():
@@ -126,21 +124,17 @@ def circles(links: DataFrame) -> DataFrame:
         ends = [roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")) for side in ("upstream", "downstream")]
         inside = staged(
             links.join(ends[0], "upstream").join(ends[1], "downstream").where("upstream_root = downstream_root")
-            .select("upstream", "downstream", F.col("upstream_root").alias("circle")), "circle-links")
-        level = roots.where("node = root").select("node", F.col("root").alias("circle"))
-        first = part
-        while first == part or not level.isEmpty():
-            part += 1
-            path = f"{root}/part={part}"
-            level.write.parquet(path)
-            level = spark.read.schema(schema).parquet(path)
-            seen = spark.read.schema(schema).parquet(*[f"{root}/part={i}" for i in range(first + 1, part + 1)])
-            back = inside.join(level, (F.col("downstream") == F.col("node")) & (inside["circle"] == level["circle"]), "left_semi")
-            level = back.select(F.col("upstream").alias("node"), "circle").distinct().join(seen.select("node"), "node", "left_anti")
-        done = spark.read.schema(schema).parquet(*[f"{root}/part={i}" for i in range(first + 1, part + 1)]).select("node")
+            .select("upstream", "downstream"), "circle-links")
+        # No node of a root is smaller than it, so the smallest node that one leads to is the root or shows that it is out of reach.
+        back = _smallest_ancestor(inside.select(F.col("downstream").alias("upstream"), F.col("upstream").alias("downstream")))
+        part += 1
+        path = f"{root}/part={part}"
+        back.join(roots, ["node", "root"], "left_semi").select("node", F.col("root").alias("circle")).write.parquet(path)
+        done = spark.read.schema(schema).parquet(path).select("node")
+        links = inside
         for side in ("upstream", "downstream"):
             links = links.join(done.withColumnRenamed("node", side), side, "left_anti")
-        links = _between_circles(staged(links.select("upstream", "downstream"), "circle-links"))
+        links = _between_circles(links.select("upstream", "downstream"))
     found = spark.read.schema(schema).parquet(*[f"{root}/part={i}" for i in range(part + 1)])
     # A node between two circles is searched as well, and meets only itself.
     alone = found.groupBy("circle").agg(F.count("*").alias("size")).where("size > 1").select("circle")
@@ -159,23 +153,25 @@ def waves(links: DataFrame) -> DataFrame:
     """``node`` and ``wave`` of everything that is downstream in ``links``, which have no circles.
 
     A node is one wave after the last of the nodes that lead to it.  Nodes that
-    nothing leads to are in wave 1 and not listed.  Wave by wave, those stay
-    that a node of the wave before leads to; a node's last wave counts.
+    nothing leads to are in wave 1 and not listed.  Round by round, the links
+    from nodes that nothing leads to any more are taken out, so a round reads only
+    what is left; the last round that still has a link to a node gives its wave.
     """
     spark = links.sparkSession
     root = new_work_dir(spark, "waves")
-    schema = f"node {links.schema['upstream'].dataType.simpleString()}, wave int"
+    schema = f"upstream {links.schema['upstream'].dataType.simpleString()}, downstream {links.schema['downstream'].dataType.simpleString()}"
     links = staged(links, "wave-links")
-    last, wave, left = links.select(F.col("downstream").alias("node")).distinct(), 2, True
-    while left:
-        steps = [last.withColumn("wave", F.lit(wave))]
-        for step in range(1, STEPS):
-            last = links.join(last, F.col("upstream") == F.col("node"), "left_semi").select(F.col("downstream").alias("node")).distinct()
-            steps.append(last.withColumn("wave", F.lit(wave + step)))
-        wave += STEPS
-        path, newest = f"{root}/to={wave}", Observation()
-        reduce(DataFrame.union, steps).observe(newest, F.count_if(F.col("wave") == wave - 1).alias("rows")).write.parquet(path)
-        left = newest.get["rows"] > 0
-        last = spark.read.schema(schema).parquet(path).where(F.col("wave") == wave - 1)
-        last = links.join(last, F.col("upstream") == F.col("node"), "left_semi").select(F.col("downstream").alias("node")).distinct()
-    return spark.read.schema(schema).parquet(f"{root}/*").groupBy("node").agg(F.max("wave").alias("wave"))
+    # Nodes that lead nowhere delay no other, so their own wave can wait until all others are known.
+    left = links.join(links.select(F.col("upstream").alias("downstream")).distinct(), "downstream", "left_semi").select("upstream", "downstream")
+    wave, rows = 1, 1
+    while rows:
+        wave += 1
+        path, seen = f"{root}/wave={wave}", Observation()
+        left.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        rows = seen.get["rows"]
+        left = spark.read.schema(schema).parquet(path)
+        left = left.join(left.select(F.col("downstream").alias("upstream")).distinct(), "upstream", "left_semi")
+    rounds = spark.read.schema(f"{schema}, wave int").parquet(root)
+    known = rounds.groupBy(F.col("downstream").alias("upstream")).agg(F.max("wave").alias("wave"))
+    return links.join(known, "upstream", "left").groupBy(F.col("downstream").alias("node")).agg(
+        (F.max(F.coalesce("wave", F.lit(1))) + 1).alias("wave"))

@@ -63,6 +63,16 @@ def test_circles_and_waves(spark, name):
     assert {r.node: r.wave for r in graphs.waves(condensed).collect()} == {n: w for n, w in waves.items() if w > 1}
 
 
+def test_long_circle_takes_few_rounds(spark, monkeypatch):
+    order = [f"t{i:02}" for i in range(90)]
+    random.Random(3).shuffle(order)
+    writes = []
+    monkeypatch.setattr(graphs, "staged", lambda df, purpose: writes.append(purpose) or staged(df, purpose))
+    found = graphs.circles(_frame(spark, list(zip(order, order[1:] + order[:1], strict=True))))
+    assert sorted(map(tuple, found.collect())) == [(node, "t00") for node in sorted(order)]
+    assert len(writes) < 30
+
+
 def test_components_ignore_direction(spark):
     links = [("b", "a"), ("b", "c"), ("c", "b"), ("e", "d"), ("f", "f")]
     found = graphs.connected_components(_frame(spark, links))
