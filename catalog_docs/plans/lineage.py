@@ -163,7 +163,7 @@ def downstream_reach(spark: SparkSession, source, day: str | None = None, sketch
         itself = own.join(below.select(F.col("at").alias("unit")), "unit", "left_semi")
         reached.union(itself).groupBy("unit").agg(F.hll_union_agg("sketch").alias("sketch")).write.parquet(f"{root}/wave={wave}")
     counted = spark.read.schema(schema).parquet(root).select("unit", F.hll_sketch_estimate("sketch").alias("n"))
-    return units.join(counted, "unit").select(F.col("node").alias("gdid"), (F.col("n") - 1).alias("reach"))
+    return units.join(counted.hint("merge"), "unit").select(F.col("node").alias("gdid"), (F.col("n") - 1).alias("reach"))
 
 
 def removable_tables(spark: SparkSession, source, min_idle_days: int = 365, day: str | None = None) -> DataFrame:
